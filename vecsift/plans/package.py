@@ -173,6 +173,7 @@ def build_package(
     *,
     rounds: int = kmeans.DEFAULT_ROUNDS,
     fingerprint: str | None = None,
+    encoder_spec: dict | None = None,
 ) -> IndexPackage:
     """Build a new package at ``path`` from ``page_id, embedding`` unit vectors.
 
@@ -269,6 +270,7 @@ def build_package(
         "quantizer": {"mean": [float(v) for v in layout.mu]},
         "postings": {"files": file_entries},
         "source": {"rows": ntotal, "fingerprint": fingerprint},
+        "encoder": encoder_spec,
     }
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
     package = open_package(spark, path)
@@ -346,6 +348,7 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict)
     compared with ``req``; the manifest's own structure is audited too.
     """
     path = path.rstrip("/")
+    previous = spark.conf.get("spark.sql.files.ignoreCorruptFiles", "false")
     manifest_path = f"{path}/{MANIFEST}"
     manifest = files.read_json(spark, manifest_path)
     entries = manifest.get("postings", {}).get("files", [])
@@ -362,23 +365,25 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict)
         checked.where(F.col("size").isNotNull() & (F.col("sha256") != F.col("m_sha")))
         .agg(F.count(F.lit(1)).alias("count")).withColumn("problem", F.lit("checksum_mismatch")),
     ]
-    intact = [
-        r["path"]
-        for r in checked.where((F.col("size") == F.col("m_size")) & (F.col("sha256") == F.col("m_sha"))).select("path").collect()
-    ]
+    present = [r["path"] for r in checked.where(F.col("size").isNotNull()).select("path").collect()]
+    intact = checked.where((F.col("size") == F.col("m_size")) & (F.col("sha256") == F.col("m_sha"))).count()
     spark_rows = []
-    if intact:
+    if present:
+        # Damaged files are skipped rather than failing the audit; the
+        # checksum check above already names them.
+        spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
         postings = (
             spark.read.schema(POSTINGS_SCHEMA)
             .option("basePath", f"{path}/postings")
-            .parquet(*[f"{path}/{p}" for p in intact])
+            .parquet(*[f"{path}/{p}" for p in present])
         )
         root = files.qualified(spark, path).rstrip("/") + "/"
         per_file = postings.groupBy(F.expr(f"substring(_metadata.file_path, {len(root) + 1})").alias("path")).agg(
             F.count(F.lit(1)).alias("rows")
         )
         problems.append(
-            recorded.join(per_file, "path", "inner").where(F.col("rows") != F.col("m_rows"))
+            recorded.join(per_file, "path", "left").where(F.coalesce(F.col("rows"), F.lit(0)) != F.col("m_rows"))
+            .join(checked.where(F.col("size").isNotNull()).select("path"), "path")
             .agg(F.count(F.lit(1)).alias("count")).withColumn("problem", F.lit("file_rows_mismatch"))
         )
         keys = postings.select("page_id")
@@ -392,7 +397,7 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict)
         key_counts.join(src_keys, "page_id", "left_anti").agg(F.count(F.lit(1)).alias("count")).withColumn("problem", F.lit("extra_key")),
     ]
     ntotal = int(manifest.get("index", {}).get("ntotal", -1))
-    total_rows = keys.count() if intact and len(intact) == len(entries) else None
+    total_rows = keys.count() if intact == len(entries) else None
     src_rows = source.count()
     if ntotal != src_rows or (total_rows is not None and total_rows != ntotal):
         spark_rows.append(("ntotal_mismatch", 1))
@@ -408,4 +413,9 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict)
         found = found.unionByName(df.select("problem", "count"))
     if spark_rows:
         found = found.unionByName(spark.createDataFrame(spark_rows, "problem string, count long"))
-    return found.where(F.col("count") > 0).select(F.lit(path).alias("package"), "problem", "count")
+    result = found.where(F.col("count") > 0).select(F.lit(path).alias("package"), "problem", "count")
+    # The problem list is small (a few rows per package); evaluate it while
+    # corrupt files are being skipped, then restore the setting.
+    rows = result.collect()
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", previous)
+    return spark.createDataFrame(rows, "package string, problem string, count long")

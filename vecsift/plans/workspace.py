@@ -104,7 +104,8 @@ class Workspace:
 
     # --- index -----------------------------------------------------------
 
-    def index(self, nlist: int | None = None, source: DataFrame | None = None, label: str = "main") -> pkg.IndexPackage:
+    def index(self, nlist: int | None = None, source: DataFrame | None = None, label: str = "main",
+              encoder_spec: dict | None = None) -> pkg.IndexPackage:
         """The IVF index over the index source, built once and then reused."""
         src = source if source is not None else self.index_source()
         rows = src.count()
@@ -122,6 +123,8 @@ class Workspace:
                 raise RuntimeError(f"found package {manifest_path} does not match this build; refusing to rebuild over it")
             package = pkg.open_package(self.spark, manifest_path.rsplit("/", 1)[0])
         else:
-            package = pkg.build_package(self.spark, src, f"{warehouse}/index-{uuid.uuid4().hex[:12]}", nlist)
+            package = pkg.build_package(
+                self.spark, src, f"{warehouse}/index-{uuid.uuid4().hex[:12]}", nlist, encoder_spec=encoder_spec
+            )
         self._packages[key] = package
         return package

@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, jpath = _fs(spark, path)
     stream = fs.create(jpath, overwrite)
