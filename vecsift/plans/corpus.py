@@ -8,12 +8,13 @@ job covers the whole table it reads.
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import PY_WHITESPACE
 from ..operators import corpus
 from ..session import materialize, quiet_writes
 from ..sources import files, sinks
@@ -123,8 +124,6 @@ def source_manifest(spark: SparkSession, path: str, rows: int, model_spec: dict
     else:
         # A multi-file table is described by the hash of its sorted file list.
         size = sum(o[1] for o in data)
-        import hashlib
-
         sha = hashlib.sha256("".join(f"{p} {s} {h}\n" for p, s, h in data).encode()).hexdigest()
     return {
         "format-version": 1,
@@ -224,4 +223,81 @@ def documents_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(rows, digest)], "rows bigint, fingerprint string")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"json", "uuid"}]
+
+# --- reference SQL (DuckDB, over the input tables as views) --------------------
+# These state what the corpus jobs return; the tests compare each job with its
+# statement.  The whitespace class is the same Python-whitespace class as in
+# ``functions.text``; DuckDB's regular expressions (RE2) accept it as written.
+
+_WS = PY_WHITESPACE
+
+
+def _sql_collapse(e: str) -> str:
+    return f"trim(regexp_replace(coalesce({e}, ''), '{_WS}+', ' ', 'g'), ' ')"
+
+
+def _sql_strip(e: str) -> str:
+    return f"regexp_replace({e}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_lead(e: str) -> str:
+    stripped = _sql_strip(e)
+    parts = f"string_split_regex({stripped}, '\\n{_WS}*\\n+')"
+    firsts = f"list_filter(list_transform({parts}, lambda p: {_sql_collapse('p')}), lambda p: length(p) >= 80)"
+    return f"(CASE WHEN {e} IS NULL THEN '' ELSE substring(coalesce({firsts}[1], {_sql_collapse(stripped)}), 1, 1600) END)"
+
+
+def _sql_page_id(e: str) -> str:
+    trimmed = _sql_strip(e)
+    return f"(CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END)"
+
+
+NORMALIZED_TEXT_SQL = f"""
+SELECT dump_row, {_sql_collapse('title')} AS clean_title, {_sql_collapse('text')} AS clean_text
+FROM articles
+"""
+
+LEAD_PARAGRAPH_SQL = f"""
+SELECT dump_row, lead, CAST(length(lead) AS INTEGER) AS lead_chars
+FROM (SELECT dump_row, {_sql_lead('text')} AS lead FROM articles)
+"""
+
+_QUALIFYING = f"""
+SELECT dump_row, {_sql_page_id('id')} AS page_id, clean_title AS title, lead AS text, coalesce(url, 'None') AS url
+FROM (SELECT dump_row, id, url, {_sql_collapse('title')} AS clean_title, {_sql_lead('text')} AS lead FROM articles)
+WHERE length(lead) >= 80 AND clean_title <> ''
+"""
+
+QUALIFIED_ARTICLES_SQL = _QUALIFYING
+
+DENSE_DOC_IDS_SQL = f"""
+SELECT dump_row, row_number() OVER (ORDER BY dump_row) - 1 AS doc_id FROM ({_QUALIFYING})
+"""
+
+EMBEDDING_INPUT_SQL = f"""
+SELECT dump_row, page_id, title || chr(10) || chr(10) || text AS input FROM ({_QUALIFYING})
+"""
+
+DROP_REPORT_SQL = f"""
+SELECT outcome, count(*) AS rows, count(*) FILTER (WHERE length(lead) = 1600) AS capped
+FROM (
+  SELECT lead,
+         CASE WHEN clean_title = '' THEN 'blank_title'
+              WHEN length(lead) < 80 THEN 'short_lead'
+              WHEN {_sql_page_id('id')} IS NULL THEN 'bad_id'
+              ELSE 'kept' END AS outcome
+  FROM (SELECT id, {_sql_collapse('title')} AS clean_title, {_sql_lead('text')} AS lead FROM articles)
+)
+GROUP BY outcome
+"""
+
+FIRST_DUMP_ROWS_SQL = """
+SELECT dump_row, id, title, url, text FROM articles
+ORDER BY dump_row LIMIT (SELECT count(*) // 2 FROM articles)
+"""
+
+DOCUMENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY dump_row) - 1 AS doc_id, page_id, title, text, url
+FROM ({_QUALIFYING.replace('FROM articles', 'FROM (SELECT * FROM articles ORDER BY dump_row LIMIT (SELECT greatest(2 * (count(*) // 2), count(*) // 2 + 10000) FROM articles))')})
+QUALIFY doc_id < (SELECT count(*) // 2 FROM articles)
+"""

@@ -186,3 +186,90 @@ def describe_index_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file of the built index package with its size and SHA-256."""
     package = Workspace(spark, tables_dir).index()
     return sinks.describe_objects(spark, package.path)
+
+
+# --- reference SQL (DuckDB, over the input tables as views) --------------------
+
+MANIFEST_PROBLEMS_SQL = """
+WITH m AS (
+  SELECT manifest_path, format_version, package_uuid, nlist, ntotal, root_count,
+         coalesce(cid_offsets, []) AS o, coalesce(files, []) AS f,
+         cid_offsets IS NOT NULL AND root_count IS NOT NULL AND len(coalesce(cid_offsets, [])) = root_count + 1 AS len_ok
+  FROM index_manifests
+), checks AS (
+  SELECT manifest_path, 'unsupported_version' AS problem, format_version IS DISTINCT FROM 1 AS found, 1 AS entries FROM m
+  UNION ALL SELECT manifest_path, 'no_uuid', package_uuid IS NULL OR package_uuid = '', 1 FROM m
+  UNION ALL SELECT manifest_path, 'offsets_length', NOT len_ok, 1 FROM m
+  UNION ALL SELECT manifest_path, 'offsets_bounds', len(o) = 0 OR o[1] <> 0 OR o[len(o)] IS DISTINCT FROM nlist, 1 FROM m
+  UNION ALL SELECT manifest_path, 'offsets_not_rising', n > 0, n FROM (
+    SELECT manifest_path, len(list_filter(range(1, greatest(len(o), 1)), lambda b: o[b + 1] <= o[b])) AS n FROM m)
+  UNION ALL SELECT manifest_path, 'rows_sum', coalesce(list_sum(list_transform(f, lambda x: coalesce(x.rows, 0))), 0) IS DISTINCT FROM ntotal, 1 FROM m
+  UNION ALL SELECT manifest_path, 'bucket_without_file', len_ok AND n > 0, n FROM (
+    SELECT manifest_path, len_ok, CASE WHEN root_count > 0 THEN len(list_filter(range(0, root_count),
+      lambda b: NOT list_contains(list_transform(f, lambda x: x.cid_bucket), b))) ELSE 0 END AS n FROM m)
+  UNION ALL SELECT manifest_path, 'file_bucket_out_of_range', len_ok AND n > 0, n FROM (
+    SELECT manifest_path, len_ok, len(list_filter(f, lambda x: x.cid_bucket IS NULL OR x.cid_bucket < 0 OR x.cid_bucket >= root_count)) AS n FROM m)
+  UNION ALL SELECT manifest_path, 'cid_out_of_bucket', len_ok AND n > 0, n FROM (
+    SELECT manifest_path, len_ok, len(list_filter(f, lambda x: coalesce(x.min_cid > x.max_cid
+      OR x.min_cid < o[x.cid_bucket + 1] OR x.max_cid >= o[x.cid_bucket + 2], false))) AS n FROM m)
+)
+SELECT manifest_path, problem, CAST(entries AS BIGINT) AS entries FROM checks WHERE found
+"""
+
+_SQL_REQUEST_ROWS = """
+(SELECT count(*) FROM (
+  SELECT page_id FROM (
+    SELECT * FROM (
+      SELECT DISTINCT v.page_id, v.embedded_at, v.embedding FROM page_vectors v JOIN encoder_specs s USING (model)
+      WHERE v.model = 'enc-a' AND v.embedding IS NOT NULL AND len(v.embedding) = s.dimension
+        AND NOT coalesce(list_bool_or(list_transform(v.embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))), false)
+    ) QUALIFY embedded_at = max(embedded_at) OVER (PARTITION BY page_id)
+  ) GROUP BY page_id HAVING count(*) = 1
+))
+"""
+
+_SQL_MISMATCHED = f"""
+list_filter([
+  CASE WHEN metric IS DISTINCT FROM 'cosine' THEN 'metric' END,
+  CASE WHEN posting_encoding IS DISTINCT FROM 'lvq8' THEN 'posting_encoding' END,
+  CASE WHEN dimension IS DISTINCT FROM 384 THEN 'dimension' END,
+  CASE WHEN nlist IS DISTINCT FROM 4096 THEN 'nlist' END,
+  CASE WHEN ntotal IS DISTINCT FROM {_SQL_REQUEST_ROWS} THEN 'ntotal' END,
+  CASE WHEN key_fields IS DISTINCT FROM [{{'name': 'page_id', 'type': 'long'}}] THEN 'key_fields' END
+], lambda x: x IS NOT NULL)
+"""
+
+CACHED_PACKAGE_CHECK_SQL = f"""
+SELECT manifest_path, len(m) = 0 AS matches, m AS mismatched
+FROM (SELECT manifest_path, {_SQL_MISMATCHED} AS m FROM index_manifests)
+"""
+
+FIRST_REUSABLE_PACKAGE_SQL = f"""
+SELECT manifest_path, package_uuid, len({_SQL_MISMATCHED}) = 0 AS matches
+FROM index_manifests
+WHERE format_version = 1 AND package_uuid IS NOT NULL AND package_uuid <> ''
+ORDER BY manifest_path LIMIT 1
+"""
+
+INDEX_SIZE_SQL = """
+SELECT manifest_path, CAST(len(f) AS INTEGER) AS files, r AS posting_rows, b AS posting_bytes,
+  CASE WHEN r <> 0 THEN b / r END AS bytes_per_row,
+  list_min(list_transform(f, lambda x: x.rows)) AS min_file_rows,
+  list_max(list_transform(f, lambda x: x.rows)) AS max_file_rows,
+  ntotal * dimension * 4 AS raw_bytes,
+  CASE WHEN b <> 0 THEN (ntotal * dimension * 4) / b END AS ratio
+FROM (SELECT *, coalesce(files, []) AS f,
+        CAST(coalesce(list_sum(list_transform(coalesce(files, []), lambda x: coalesce(x.rows, 0))), 0) AS BIGINT) AS r,
+        CAST(coalesce(list_sum(list_transform(coalesce(files, []), lambda x: coalesce(x.size, 0))), 0) AS BIGINT) AS b
+      FROM index_manifests)
+"""
+
+OPEN_INDEX_SQL = """
+SELECT manifest_path,
+  CASE WHEN format_version IS DISTINCT FROM 1 THEN 'unsupported_version'
+       WHEN package_uuid IS NULL OR package_uuid = '' THEN 'no_uuid' ELSE 'ok' END AS status,
+  metric, dimension, nlist, ntotal, key_fields[1].name AS key_name, key_fields[1].type AS key_type, root_count,
+  CAST(len(coalesce(files, [])) AS INTEGER) AS files,
+  CAST(coalesce(list_sum(list_transform(coalesce(files, []), lambda x: coalesce(x.rows, 0))), 0) AS BIGINT) AS file_rows
+FROM index_manifests
+"""

@@ -33,13 +33,15 @@ def _vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 def validate_vectors(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
                      strict: bool = False) -> DataFrame:
-    """A status for every stored vector row; rejected rows go to ``quarantine``.
+    """A status for every stored vector row; rejected rows go to ``quarantine``
+    (a fresh folder below the work folder by default) with their status.
 
     With ``strict``, any rejected row fails the job.
     """
     vectors, specs = _vectors(spark, tables_dir)
     statuses = vec_ops.vector_statuses(vectors, specs)
-    if quarantine is not None:
+    quarantine = quarantine or fresh_folder(spark, "quarantined-vectors")
+    if quarantine:
         statuses.where(F.col("status") != F.lit("ok")).write.mode("errorifexists").parquet(quarantine)
     if strict:
         message = F.concat(F.lit("rejected vector for page "), F.col("page_id").cast("string"), F.lit(": "), F.col("status"))
@@ -147,3 +149,119 @@ def check_probe_parity(spark: SparkSession, tables_dir: str, index_model: str =
         .withColumn("status", status)
         .select("model", "max_abs_error", "status")
     )
+
+
+# --- reference SQL (DuckDB, over the input tables as views) --------------------
+
+def _sql_any(e: str, pred: str) -> str:
+    return f"coalesce(list_bool_or(list_transform({e}, lambda x: {pred})), false)"
+
+
+def _sql_norm(e: str) -> str:
+    return f"sqrt(list_sum(list_transform({e}, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE))))"
+
+
+_SQL_STATUS = f"""
+CASE WHEN v.embedding IS NULL THEN 'null'
+     WHEN s.dimension IS NOT NULL AND len(v.embedding) <> s.dimension THEN 'wrong_width'
+     WHEN {_sql_any('v.embedding', 'x IS NULL')} THEN 'null_element'
+     WHEN {_sql_any('v.embedding', 'isnan(x)')} THEN 'nan'
+     WHEN {_sql_any('v.embedding', 'isinf(x)')} THEN 'infinite'
+     WHEN s.dimension IS NULL THEN 'unknown_model'
+     ELSE 'ok' END
+"""
+
+VECTOR_STATUS_SQL = f"""
+SELECT v.page_id, v.model, v.embedded_at, {_SQL_STATUS} AS status
+FROM page_vectors v LEFT JOIN encoder_specs s USING (model)
+"""
+
+VECTOR_HEALTH_SQL = f"""
+SELECT model, status, count(*) AS rows, count(DISTINCT page_id) AS pages FROM (
+  SELECT v.page_id, v.model,
+    CASE WHEN st <> 'ok' THEN st
+         WHEN list_bool_and(list_transform(v.embedding, lambda x: x = 0)) THEN 'ok_zero'
+         WHEN abs({_sql_norm('v.embedding')} - 1) > 0.001 THEN 'ok_not_unit'
+         ELSE 'ok_unit' END AS status
+  FROM (SELECT v.*, {_SQL_STATUS} AS st FROM page_vectors v LEFT JOIN encoder_specs s USING (model)) v
+) GROUP BY model, status
+"""
+
+UNIT_VECTORS_SQL = f"""
+SELECT page_id, model, embedded_at,
+  list_transform(embedding, lambda x: CAST(x / greatest(n, 1e-12) AS FLOAT)) AS embedding
+FROM (SELECT *, {_sql_norm('embedding')} AS n FROM page_vectors
+      WHERE embedding IS NOT NULL AND NOT {_sql_any('embedding', 'x IS NULL OR isnan(x) OR isinf(x)')})
+"""
+
+CURRENT_VECTORS_SQL = f"""
+WITH valid AS (
+  SELECT DISTINCT v.page_id, v.model, v.embedded_at, v.embedding
+  FROM page_vectors v JOIN encoder_specs s USING (model)
+  WHERE v.embedding IS NOT NULL AND len(v.embedding) = s.dimension
+    AND NOT {_sql_any('v.embedding', 'x IS NULL OR isnan(x) OR isinf(x)')}
+), latest AS (
+  SELECT * FROM valid QUALIFY embedded_at = max(embedded_at) OVER (PARTITION BY page_id, model)
+)
+SELECT page_id, model, embedded_at, embedding FROM latest
+QUALIFY count(*) OVER (PARTITION BY page_id, model) = 1
+"""
+
+INDEX_SOURCE_SQL = f"""
+SELECT page_id, list_transform(embedding, lambda x: CAST(x / greatest(n, 1e-12) AS FLOAT)) AS embedding
+FROM (SELECT *, {_sql_norm('embedding')} AS n FROM ({CURRENT_VECTORS_SQL}) WHERE model = 'enc-a')
+"""
+
+ENCODER_COMPARISON_SQL = f"""
+WITH cur AS ({CURRENT_VECTORS_SQL}),
+e AS (SELECT page_id, embedding FROM cur WHERE model = 'enc-a'),
+a AS (SELECT page_id, embedding FROM cur WHERE model = 'enc-b'),
+j AS (
+  SELECT coalesce(e.page_id, a.page_id) AS page_id, e.embedding AS ev, a.embedding AS av
+  FROM e FULL OUTER JOIN a ON e.page_id = a.page_id
+)
+SELECT page_id,
+  CASE WHEN ev IS NOT NULL AND av IS NOT NULL AND len(ev) = len(av)
+       THEN list_max(list_transform(range(1, len(ev) + 1), lambda i: abs(CAST(ev[i] AS DOUBLE) - CAST(av[i] AS DOUBLE)))) END
+    AS max_abs_error,
+  CASE WHEN av IS NULL THEN 'missing_actual'
+       WHEN ev IS NULL THEN 'missing_expected'
+       WHEN len(ev) <> len(av) THEN 'width_mismatch'
+       WHEN list_max(list_transform(range(1, len(ev) + 1), lambda i: abs(CAST(ev[i] AS DOUBLE) - CAST(av[i] AS DOUBLE)))) <= 0.002 THEN 'pass'
+       ELSE 'fail' END AS status
+FROM j
+"""
+
+SPEC_MATCH_SQL = """
+WITH r AS (SELECT * FROM encoder_specs WHERE model = 'enc-a')
+SELECT s.model, len(m) = 0 AS matches, m AS mismatched FROM (
+  SELECT s.model, list_filter([
+    CASE WHEN s.repository IS DISTINCT FROM r.repository THEN 'repository' END,
+    CASE WHEN s.revision IS DISTINCT FROM r.revision THEN 'revision' END,
+    CASE WHEN s.runtime IS DISTINCT FROM r.runtime THEN 'runtime' END,
+    CASE WHEN s.onnx_file IS DISTINCT FROM r.onnx_file THEN 'onnx_file' END,
+    CASE WHEN s.onnx_sha256 IS DISTINCT FROM r.onnx_sha256 THEN 'onnx_sha256' END,
+    CASE WHEN s.dimension IS DISTINCT FROM r.dimension THEN 'dimension' END,
+    CASE WHEN s.max_length IS DISTINCT FROM r.max_length THEN 'max_length' END,
+    CASE WHEN s.pooling IS DISTINCT FROM r.pooling THEN 'pooling' END,
+    CASE WHEN s.normalize IS DISTINCT FROM r.normalize THEN 'normalize' END,
+    CASE WHEN s.input_template IS DISTINCT FROM r.input_template THEN 'input_template' END
+  ], lambda x: x IS NOT NULL) AS m
+  FROM encoder_specs s CROSS JOIN r
+) s
+"""
+
+PROBE_PARITY_SQL = """
+WITH r AS (SELECT probe_text AS rt, probe_vector AS rv FROM encoder_specs WHERE model = 'enc-a'),
+x AS (
+  SELECT s.model, s.probe_text, s.probe_vector AS v, s.probe_max_abs_error AS bound, r.rt, r.rv,
+    CASE WHEN s.probe_vector IS NOT NULL AND len(s.probe_vector) = len(r.rv)
+         THEN list_max(list_transform(range(1, len(r.rv) + 1), lambda i: abs(CAST(s.probe_vector[i] AS DOUBLE) - CAST(r.rv[i] AS DOUBLE)))) END AS err
+  FROM encoder_specs s CROSS JOIN r
+)
+SELECT model, err AS max_abs_error,
+  CASE WHEN probe_text IS DISTINCT FROM rt THEN 'different_probe'
+       WHEN v IS NULL OR len(v) <> len(rv) THEN 'width_mismatch'
+       WHEN err <= bound THEN 'pass' ELSE 'fail' END AS status
+FROM x
+"""
