@@ -31,7 +31,9 @@ SMALL_SOURCE_ROWS = 10_000
 
 
 def default_nlist(rows: int) -> int:
-    return SMALL_NLIST if rows < SMALL_SOURCE_ROWS else LARGE_NLIST
+    """Leaf count for a source of ``rows`` vectors, never more than the rows."""
+    wanted = SMALL_NLIST if rows < SMALL_SOURCE_ROWS else LARGE_NLIST
+    return max(1, min(wanted, rows))
 
 
 class Workspace:
