@@ -79,7 +79,7 @@ def publish(spark: SparkSession, tables_dir: str, output: str, *, rows: int | No
     rows = rows if rows is not None else articles.count() // 2
     source = ws.index_source()
     source_rows = source.count()
-    nlist = nlist or default_nlist(source_rows)
+    nlist = nlist or default_nlist(min(rows, source_rows))
     check_options(rows, nlist, source_rows)
     if files.exists(spark, output) and not force:
         raise FileExistsError(f"output already exists: {output}; pass force=True to replace it")
