@@ -15,7 +15,6 @@ import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import vectors as vec_ops
 from ..session import quiet_writes
@@ -179,5 +178,8 @@ def resume_cached_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_published_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file of a freshly published package with its size and SHA-256."""
-    return publish_search_package(spark, tables_dir).select("path", "size", "sha256").where(F.lit(True))
+    """Every file of a freshly published package folder with its size and SHA-256."""
+    ws = Workspace(spark, tables_dir)
+    output = f"{ws.root}/published-{uuid.uuid4().hex[:8]}"
+    publish(spark, tables_dir, output)
+    return sinks.describe_objects(spark, output)
