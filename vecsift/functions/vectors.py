@@ -2,9 +2,9 @@
 
 These are Spark higher-order functions (``aggregate``, ``zip_with``,
 ``transform``, ``exists``), evaluated in the JVM.  Sums are taken in double
-precision.  Where an expression needs a per-row scalar (a norm) inside a
-lambda, project the scalar first and pass the column in, so it is computed
-once per row rather than once per element.
+precision.  A per-row scalar (a norm) is never referenced inside an
+element lambda; it is passed in as a repeated array argument, so it is
+computed once per row rather than once per element.
 """
 
 from __future__ import annotations
@@ -26,10 +26,20 @@ def l2_norm(col: Column) -> Column:
     return F.sqrt(squared_norm(col))
 
 
+def per_element(value: Column, like: Column) -> Column:
+    """A per-row scalar repeated once per element of ``like``.
+
+    Lambdas must not refer to a per-row aggregate: the optimiser may inline
+    it, and it would then be recomputed for every element.  Passing it in as
+    an array argument keeps it evaluated once per row.
+    """
+    return F.array_repeat(value, F.size(like))
+
+
 def scale_to_unit(col: Column, norm: Column) -> Column:
-    """``v / max(norm, 1e-12)`` per element, stored as float; ``norm`` is a projected column."""
-    denom = F.greatest(norm, F.lit(NORM_FLOOR))
-    return F.transform(col, lambda x: (x.cast("double") / denom).cast("float"))
+    """``v / max(norm, 1e-12)`` per element, stored as float."""
+    denom = per_element(F.greatest(norm, F.lit(NORM_FLOOR)), col)
+    return F.zip_with(col, denom, lambda x, d: (x.cast("double") / d).cast("float"))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -106,7 +116,7 @@ def masked_mean(hidden: Column, mask: Column) -> Column:
     )
     sums = F.aggregate(weighted, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
     total = F.aggregate(mask, F.lit(0.0).cast("double"), lambda acc, m: acc + m.cast("double"))
-    return F.transform(sums, lambda s: s / F.greatest(total, F.lit(1.0)))
+    return F.zip_with(sums, F.array_repeat(F.greatest(total, F.lit(1.0)), width), lambda s, t: s / t)
 
 
 def states_well_formed(hidden: Column, mask: Column) -> Column:

@@ -173,10 +173,7 @@ def states_to_vectors(states: DataFrame, specs: DataFrame) -> DataFrame:
     pooled = (
         mean_pool(states)
         .withColumn("_norm", F.sqrt(F.aggregate("_pooled_d", F.lit(0.0), lambda a, x: a + x * x)))
-        .withColumn(
-            "embedding",
-            F.transform("_pooled_d", lambda x: (x / F.greatest(F.col("_norm"), F.lit(vx.NORM_FLOOR))).cast("float")),
-        )
+        .withColumn("embedding", vx.scale_to_unit(F.col("_pooled_d"), F.col("_norm")))
     )
     checked = _with_width(pooled, specs)
     ok = vx.is_valid_vector(F.col("embedding"), F.col("_width"))
