@@ -9,7 +9,9 @@ and therefore the same under any partitioning.  Only the centres (bounded by
 the number of clusters) reach the driver.
 
 Grouped training runs one independent k-means per group (each root of the
-index hierarchy gets its own leaves) in the same jobs.
+index hierarchy gets its own leaves) in the same jobs.  Training stops after
+a fixed number of rounds, or earlier once the centres stop moving; both
+depend only on the data, never on partitioning.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ FIXED_POINT = 1e6
 
 DEFAULT_ROUNDS = 10
 
+# Training stops early once no centre coordinate moves by more than this.
+CONVERGED = 1e-9
+
 
 def _seed_rows(df: DataFrame, key: str, column: str, quotas: dict[int, int], group: str | None) -> list:
     """Per group, the quota rows of smallest md5(key) among non-zero vectors."""
@@ -132,7 +137,10 @@ def train(
             norm = np.linalg.norm(total)
             if norm > 0:
                 updated[row["cid"]] = total / norm
+        moved = float(np.abs(updated - centres).max()) if len(centres) else 0.0
         centres = updated
+        if moved <= CONVERGED:
+            break
     return centres, owners
 
 
