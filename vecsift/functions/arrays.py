@@ -68,3 +68,15 @@ def first_argmax(scores: np.ndarray, tolerance: float = 1e-12) -> np.ndarray:
     """Per row, the lowest column whose score is within ``tolerance`` of the row maximum."""
     best = scores.max(axis=1, keepdims=True)
     return np.argmax(scores >= best - tolerance, axis=1)
+
+
+# Rows scored against all centroids at once: bounds the rows x centroids
+# score matrix (1,024 x 4,096 doubles is 32 MiB) whatever the Arrow batch size.
+SCORE_BLOCK_ROWS = 1024
+
+
+def sub_batches(batches, rows: int = SCORE_BLOCK_ROWS):
+    """Split each Arrow record batch into slices of at most ``rows`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

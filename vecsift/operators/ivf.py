@@ -122,7 +122,7 @@ def assign_leaves(df: DataFrame, decoded: np.ndarray, offsets: list[int], *, key
     bounds = np.asarray(offsets, dtype=np.int64)
 
     def run(batches):
-        for batch in batches:
+        for batch in arrays.sub_batches(batches):
             x = arrays.list_to_matrix(batch.column(column))
             if x.shape[0] == 0:
                 continue
@@ -148,7 +148,7 @@ def encode_postings(source: DataFrame, layout: Layout, *, key: str = "page_id",
     mu = layout.mu
 
     def run(batches):
-        for batch in batches:
+        for batch in arrays.sub_batches(batches):
             x = arrays.list_to_matrix(batch.column(column))
             if x.shape[0] == 0:
                 continue

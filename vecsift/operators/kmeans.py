@@ -107,7 +107,7 @@ def train(
 
         def partial_sums(batches, current=current, current_owners=current_owners, grouped=grouped):
             k_total = current.shape[0]
-            for batch in batches:
+            for batch in arrays.sub_batches(batches):
                 x = arrays.list_to_matrix(batch.column(column))
                 if x.shape[0] == 0:
                     continue
@@ -150,7 +150,7 @@ def assign(df: DataFrame, centres: np.ndarray, *, key: str = "page_id", column:
     centres = np.asarray(centres, dtype=np.float64)
 
     def run(batches):
-        for batch in batches:
+        for batch in arrays.sub_batches(batches):
             x = arrays.list_to_matrix(batch.column(column))
             if x.shape[0] == 0:
                 continue

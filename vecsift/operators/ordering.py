@@ -101,16 +101,18 @@ def dense_rank(
     for bucket, count in counts:
         offsets.append((bucket, cum))
         cum += count
-    spark = df.sparkSession
-    offset_schema = T.StructType(
-        [T.StructField("_bucket", T.IntegerType()), T.StructField("_offset", T.LongType())]
-    )
-    # One row per bucket: its size is bounded by the bucket count computed above.
-    offset_df = F.broadcast(spark.createDataFrame(offsets, offset_schema))
     window = Window.partitionBy("_bucket").orderBy(F.col(column))
-    ranked = (
-        bucketed.join(offset_df, "_bucket")
-        .withColumn(rank_column, F.col("_offset") + F.row_number().over(window) - F.lit(1))
-        .drop("_bucket", "_offset")
-    )
+    if len(offsets) == 1:
+        with_offset = bucketed.withColumn("_offset", F.lit(0).cast("long"))
+    else:
+        spark = df.sparkSession
+        offset_schema = T.StructType(
+            [T.StructField("_bucket", T.IntegerType()), T.StructField("_offset", T.LongType())]
+        )
+        # One row per bucket: its size is bounded by the bucket count computed above.
+        offset_df = F.broadcast(spark.createDataFrame(offsets, offset_schema))
+        with_offset = bucketed.join(offset_df, "_bucket")
+    ranked = with_offset.withColumn(
+        rank_column, F.col("_offset") + F.row_number().over(window) - F.lit(1)
+    ).drop("_bucket", "_offset")
     return ranked, cum
