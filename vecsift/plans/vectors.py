@@ -265,3 +265,13 @@ SELECT model, err AS max_abs_error,
        WHEN err <= bound THEN 'pass' ELSE 'fail' END AS status
 FROM x
 """
+
+POOLED_STATES_SQL = """
+SELECT page_id, model,
+  CAST(list_transform(range(1, len(hidden[1]) + 1), lambda j:
+    list_sum(list_transform(range(1, len(hidden) + 1), lambda t: CAST(hidden[t][j] AS DOUBLE) * CAST(mask[t] AS DOUBLE)))
+    / greatest(list_sum(list_transform(mask, lambda m: CAST(m AS DOUBLE))), 1.0)) AS FLOAT[]) AS pooled
+FROM encoder_output
+WHERE hidden IS NOT NULL AND mask IS NOT NULL AND len(hidden) = len(mask) AND len(hidden) > 0
+  AND list_bool_and(list_transform(hidden, lambda h: h IS NOT NULL AND len(h) = len(hidden[1])))
+"""
