@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_instant
 from ..operators import ivf, kmeans, lvq
 from ..operators import manifests as mf
 from ..operators import vectors as vec_ops
@@ -71,7 +72,7 @@ def assign_new_vectors(spark: SparkSession, tables_dir: str, cutoff: str = NEW_V
     early = ws.index_source_before(cutoff)
     package = ws.index(nlist, source=early, label="until-" + cutoff.replace(" ", "T").replace(":", ""))
     current = ws.current_vectors().where(
-        (F.col("model") == F.lit(vec_ops.INDEX_MODEL)) & (F.col("embedded_at") > F.to_timestamp(F.lit(cutoff)))
+        (F.col("model") == F.lit(vec_ops.INDEX_MODEL)) & (F.col("embedded_at") > utc_instant(cutoff))
     )
     fresh = vec_ops.l2_normalize(current.select("page_id", "embedding"))
     return ivf.assign_leaves(fresh, package.centroids, package.offsets)

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_instant
 from ..operators import vectors as vec_ops
 from ..session import checkpoint_root
 from ..sources import files, sinks
@@ -98,7 +99,7 @@ class Workspace:
         name = "index_source_until_" + hashlib.sha256(cutoff.encode()).hexdigest()[:10]
 
         def build(path: str) -> None:
-            early = self.table("page_vectors").where(F.col("embedded_at") <= F.to_timestamp(F.lit(cutoff)))
+            early = self.table("page_vectors").where(F.col("embedded_at") <= utc_instant(cutoff))
             current = vec_ops.latest_vectors(early, self.specs())
             sinks.write_vectors(vec_ops.index_source(current), path)
 
