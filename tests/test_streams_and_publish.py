@@ -111,3 +111,33 @@ def test_resume_reuses_good_stages_and_refuses_bad_ones(spark, sf001, tmp_path):
         publishing.resume(spark, sf001, work, rows=5)
     with pytest.raises(RuntimeError, match="does not match"):
         publishing.resume(spark, sf001, work, nlist=8)
+
+
+def test_embed_stream_appends_each_article_once(spark, tmp_path, sf001):
+    dst = str(tmp_path / "tables")
+    os.makedirs(dst)
+    pieces = _split_tables(sf001, dst, ["articles"], 3)
+    os.symlink(os.path.join(sf001, "encoder_specs.parquet"), os.path.join(dst, "encoder_specs.parquet"))
+    out, ckpt = str(tmp_path / "vectors"), str(tmp_path / "ckpt")
+    _deliver(pieces, dst, "articles", 1)
+    first = streams.embed_stream(spark, dst, out, ckpt).count()
+    _deliver(pieces, dst, "articles", 3)
+    rows = streams.embed_stream(spark, dst, out, ckpt).collect()
+    from vecsift.plans import corpus as corpus_jobs
+
+    qualifying = {r["dump_row"] for r in corpus_jobs.qualify_articles(spark, sf001).collect()}
+    assert 0 < first < len(rows)
+    assert sorted(r["dump_row"] for r in rows) == sorted(qualifying)
+    assert all(abs(sum(v * v for v in r["embedding"]) - 1) < 1e-5 for r in rows)
+
+
+def test_pooling_of_encoder_batches():
+    import numpy as np
+
+    from vecsift.operators.encoders import mean_pool_normalize
+
+    hidden = np.asarray([[[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [[1.0, 1.0], [1.0, 1.0], [1.0, 1.0]]], np.float32)
+    mask = np.asarray([[1, 1, 0], [0, 0, 0]], np.float32)
+    pooled = mean_pool_normalize(hidden, mask)
+    assert np.allclose(pooled[0], np.asarray([2.0, 3.0]) / np.sqrt(13.0))
+    assert np.allclose(pooled[1], [0.0, 0.0])
