@@ -15,8 +15,8 @@ from ..sources.tables import read_table
 from . import package as pkg
 from .workspace import Workspace
 
-# The cached-package check compares against the reference build's leaf count.
-REFERENCE_NLIST = 4096
+# Leaf count of the full-size published build; cached packages are checked against it.
+PUBLISHED_NLIST = 4096
 
 NEW_VECTOR_CUTOFF = "2026-03-16 00:00:00"
 
@@ -154,22 +154,22 @@ def check_manifest_invariants(spark: SparkSession, tables_dir: str) -> DataFrame
     return mf.problem_entries(_manifests(spark, tables_dir))
 
 
-def _reference_request(spark: SparkSession, tables_dir: str, nlist: int) -> dict:
+def _build_request(spark: SparkSession, tables_dir: str, nlist: int) -> dict:
     ws = Workspace(spark, tables_dir)
     source = ws.index_source()
     dimension = ws.specs().where(F.col("model") == F.lit(vec_ops.INDEX_MODEL)).select("dimension").first()[0]
     return pkg.request(nlist, source.count(), int(dimension))
 
 
-def validate_cached_package(spark: SparkSession, tables_dir: str, nlist: int = REFERENCE_NLIST) -> DataFrame:
+def validate_cached_package(spark: SparkSession, tables_dir: str, nlist: int = PUBLISHED_NLIST) -> DataFrame:
     """Whether each stored package matches the build request, naming differing fields."""
-    req = _reference_request(spark, tables_dir, nlist)
+    req = _build_request(spark, tables_dir, nlist)
     return mf.reuse_check(_manifests(spark, tables_dir), req)
 
 
-def find_published_package(spark: SparkSession, tables_dir: str, nlist: int = REFERENCE_NLIST) -> DataFrame:
+def find_published_package(spark: SparkSession, tables_dir: str, nlist: int = PUBLISHED_NLIST) -> DataFrame:
     """The package a restarted build would reuse, and whether it matches."""
-    req = _reference_request(spark, tables_dir, nlist)
+    req = _build_request(spark, tables_dir, nlist)
     return mf.first_reusable(_manifests(spark, tables_dir), req)
 
 

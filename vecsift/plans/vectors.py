@@ -1,7 +1,7 @@
 """Vector jobs: validation, health, normalisation, the current table, encoders.
 
 Reads ``page_vectors``, ``encoder_output`` and ``encoder_specs`` from a tables
-folder.  Reference values taken from ``encoder_specs`` (one row per encoder,
+folder.  Expected values taken from ``encoder_specs`` (one row per encoder,
 a table that does not grow) are read on the driver and compared as literals.
 """
 
@@ -107,17 +107,17 @@ def tokenstates_to_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vec_ops.states_to_vectors(states, specs)
 
 
-def _reference_spec(specs: DataFrame, model: str) -> dict:
+def _spec_of(specs: DataFrame, model: str) -> dict:
     row = specs.where(F.col("model") == F.lit(model)).first()
     if row is None:
         raise ValueError(f"no encoder spec for {model}")
     return row.asDict()
 
 
-def spec_mismatches(specs: DataFrame, reference: dict) -> DataFrame:
-    """``model, matches, mismatched`` of every spec against a reference spec."""
+def spec_mismatches(specs: DataFrame, expected: dict) -> DataFrame:
+    """``model, matches, mismatched`` of every spec against the expected spec."""
     flags = [
-        F.when(~F.coalesce(F.col(name) == F.lit(reference[name]), F.lit(reference[name] is None) & F.col(name).isNull()), F.lit(name))
+        F.when(~F.coalesce(F.col(name) == F.lit(expected[name]), F.lit(expected[name] is None) & F.col(name).isNull()), F.lit(name))
         for name in SPEC_FIELDS
     ]
     mismatched = F.filter(F.array(*flags), lambda x: x.isNotNull())
@@ -129,13 +129,13 @@ def spec_mismatches(specs: DataFrame, reference: dict) -> DataFrame:
 def check_encoder_spec_match(spark: SparkSession, tables_dir: str, index_model: str = INDEX_MODEL) -> DataFrame:
     """Which encoders match the index's encoder, naming the fields that differ."""
     specs = read_table(spark, tables_dir, "encoder_specs")
-    return spec_mismatches(specs, _reference_spec(specs, index_model))
+    return spec_mismatches(specs, _spec_of(specs, index_model))
 
 
 def check_probe_parity(spark: SparkSession, tables_dir: str, index_model: str = INDEX_MODEL) -> DataFrame:
     """Each encoder's probe vector against the index encoder's, within its bound."""
     specs = read_table(spark, tables_dir, "encoder_specs")
-    ref = _reference_spec(specs, index_model)
+    ref = _spec_of(specs, index_model)
     ref_vec = F.array(*[F.lit(float(v)).cast("float") for v in ref["probe_vector"] or []])
     err = vx.max_abs_difference(F.col("probe_vector"), ref_vec)
     status = (

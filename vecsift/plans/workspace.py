@@ -25,7 +25,7 @@ from ..sources import files, sinks
 from ..sources.tables import read_table, table_path
 from . import package as pkg
 
-# Leaf clusters: the reference build uses 4,096; small sources use 16.
+# Leaf clusters of a full-size build, and of a source under 10,000 vectors.
 LARGE_NLIST = 4096
 SMALL_NLIST = 16
 SMALL_SOURCE_ROWS = 10_000
