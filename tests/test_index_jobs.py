@@ -82,8 +82,10 @@ def test_quantisation_laws(spark, sf001):
 def test_routing_puts_own_cluster_first(spark, sf001, ws):
     routes = search_jobs.route_queries(spark, sf001).where(F.col("probe") == 1).collect()
     own = {r["page_id"]: r["cid"] for r in ws.index().assignment().collect()}
-    reqs = {r["request_id"]: r["similar_to"] for r in search_jobs.similar_requests(ws).collect()}
+    reqs = {r["request_id"]: r["similar_to"] for r in search_jobs.similar_requests(ws, answerable=False).collect()}
     assert all(r["cid"] == own[reqs[r["request_id"]]] for r in routes)
+    with_k = {r["request_id"] for r in search_jobs.similar_requests(ws, answerable=False).collect()}
+    assert {r["request_id"] for r in routes} <= with_k
 
 
 def test_probed_scan_is_the_join_of_probes_and_postings(spark, sf001, ws):
