@@ -53,7 +53,7 @@ class Workspace:
     def root(self) -> str:
         if self._version is None:
             listing = []
-            for name in ("articles", "page_vectors", "encoder_specs"):
+            for name in ("articles", "page_vectors", "encoder_specs", "search_log", "encoder_output"):
                 jfs = self.spark.sparkContext._jvm.org.apache.hadoop.fs
                 conf = self.spark.sparkContext._jsc.hadoopConfiguration()
                 path = jfs.Path(table_path(self.tables_dir, name))
@@ -67,6 +67,18 @@ class Workspace:
             self._version = digest
         return f"{checkpoint_root(self.spark)}/vecsift-work/{self._version}"
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A derived table written once per input version, then read back.
+
+        ``build`` returns the DataFrame to write; it runs only when the table
+        is not there yet.
+        """
+
+        def write(path: str) -> None:
+            build().write.mode("errorifexists").parquet(path)
+
+        return self.spark.read.parquet(self._published(name, write))
+
     def _published(self, name: str, build) -> str:
         """Path of a derived table, writing it first when it is not there yet."""
         final = f"{self.root}/{name}"
