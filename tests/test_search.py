@@ -155,6 +155,16 @@ def test_share_leaves_rules():
         ivf.share_leaves({0: 2, 1: 2}, 5)
 
 
+def test_short_buckets_merge_with_a_neighbour():
+    rows = {c: 5 for c in range(16)}
+    assert ivf.populated_offsets([0, 4, 8, 12, 16], rows) == [0, 4, 8, 12, 16]
+    rows = {0: 1, 1: 0, 2: 0, 3: 0, **{c: 10 for c in range(4, 16)}}
+    assert ivf.populated_offsets([0, 4, 8, 12, 16], rows) == [0, 8, 12, 16]
+    rows = {**{c: 10 for c in range(12)}, 12: 1}
+    assert ivf.populated_offsets([0, 4, 8, 12, 16], rows) == [0, 4, 8, 16]
+    assert ivf.populated_offsets([0, 2, 4], {0: 1, 3: 3}) == [0, 4]
+
+
 def test_audit_names_each_damage(spark, built, tmp_path):
     import json
     import os

@@ -110,7 +110,47 @@ def train_layout(source: DataFrame, nlist: int, rounds: int = kmeans.DEFAULT_ROU
     for r in ordered_roots:
         offsets.append(offsets[-1] + quotas[r])
     kept_roots = root_centres[ordered_roots]
-    return Layout(mu, leaf_centres, offsets, kept_roots)
+    layout = Layout(mu, leaf_centres, offsets, kept_roots)
+    # Final assignment compares against every leaf, so a vector can land in
+    # another root's range; merge any bucket left with fewer vectors than
+    # leaves into a neighbour (one row per leaf reaches the driver).
+    leaf_rows = {
+        int(r["cid"]): int(r["n"])
+        for r in assign_leaves(source, layout.decoded, layout.offsets)
+        .groupBy("cid").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    merged = populated_offsets(layout.offsets, leaf_rows)
+    if merged != layout.offsets:
+        groups = [[b for b in range(len(offsets) - 1) if merged[g] <= offsets[b] < merged[g + 1]]
+                  for g in range(len(merged) - 1)]
+        weights = [sum(leaf_rows.get(c, 0) for c in range(offsets[b], offsets[b + 1])) for b in range(len(offsets) - 1)]
+        roots_merged = np.vstack([
+            arrays.unit_rows(sum(kept_roots[b] * max(weights[b], 1) for b in group)[None, :])[0] for group in groups
+        ])
+        layout = Layout(mu, leaf_centres, merged, roots_merged)
+    return layout
+
+
+def populated_offsets(offsets: list[int], leaf_rows: dict[int, int]) -> list[int]:
+    """Bucket offsets in which every bucket holds at least as many vectors as leaves.
+
+    Buckets short of vectors are merged with their right neighbour (the last
+    one with its left), which keeps every range contiguous; with at least as
+    many vectors as leaves overall, this ends at the latest with one bucket.
+    """
+    bounds = list(offsets)
+
+    def short(b: int) -> bool:
+        rows = sum(leaf_rows.get(c, 0) for c in range(bounds[b], bounds[b + 1]))
+        return rows < bounds[b + 1] - bounds[b]
+
+    while len(bounds) > 2:
+        bad = [b for b in range(len(bounds) - 1) if short(b)]
+        if not bad:
+            break
+        b = bad[0]
+        del bounds[b + 1 if b + 1 < len(bounds) - 1 else b]
+    return bounds
 
 
 def assign_leaves(df: DataFrame, decoded: np.ndarray, offsets: list[int], *, key: str = "page_id",
