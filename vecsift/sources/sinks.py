@@ -89,20 +89,38 @@ def write_postings(df: DataFrame, path: str, total_rows: int, mode: str = "error
 def describe_objects(spark: SparkSession, folder: str) -> DataFrame:
     """``path, size, sha256`` of every regular file below ``folder``, at any depth.
 
-    The file list is metadata, bounded by the file count; hashing reads the
-    bytes on the executors (``binaryFile``, one file per row).
+    The file list is metadata, bounded by the file count; the executors
+    stream each file in 8 MiB chunks through SHA-256, so memory does not grow
+    with file size.
     """
     root = files.qualified(spark, folder).rstrip("/") + "/"
     paths = files.list_files(spark, folder)
     schema = "path string, size bigint, sha256 string"
     if not paths:
         return spark.createDataFrame([], schema)
-    objects = spark.read.format("binaryFile").load(paths)
-    return objects.select(
-        F.expr(f"substring(path, {len(root) + 1})").alias("path"),
-        F.col("length").alias("size"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-    )
+    listing = spark.createDataFrame([(p,) for p in paths], "full string")
+
+    def digest(frames):
+        import hashlib
+
+        import pyarrow.fs as pafs
+
+        for frame in frames:
+            out = []
+            for full in frame["full"]:
+                fs, inner = pafs.FileSystem.from_uri(full)
+                sha, size = hashlib.sha256(), 0
+                with fs.open_input_stream(inner) as handle:
+                    while True:
+                        chunk = handle.read(8 << 20)
+                        if not chunk:
+                            break
+                        sha.update(chunk)
+                        size += len(chunk)
+                out.append((full[len(root):], size, sha.hexdigest()))
+            yield pd.DataFrame(out, columns=["path", "size", "sha256"])
+
+    return listing.repartition(max(1, min(len(paths), 256))).mapInPandas(digest, schema)
 
 
 def row_group_stats(spark: SparkSession, folder: str, key: str) -> DataFrame:
