@@ -237,3 +237,15 @@ def test_recall_sweep_laws(spark, sf001):
     assert rows[-1]["mean_recall"] >= 0.95
     assert all(b["mean_candidates"] >= a["mean_candidates"] for a, b in zip(rows, rows[1:]))
     assert all(b["mean_recall"] >= a["mean_recall"] - 0.01 for a, b in zip(rows, rows[1:]))
+
+
+def test_index_does_not_depend_on_partitioning(spark, tmp_path):
+    x = _made_up_vectors(n=120, seed=3)
+    source = _table(spark, x)
+    built = []
+    for parts in (1, 7):
+        package = pkg.build_package(spark, source.repartition(parts), str(tmp_path / f"p{parts}"), 6, rounds=3)
+        built.append((package.offsets, sorted(tuple(r) for r in package.assignment().collect()), package.centroids))
+    assert built[0][0] == built[1][0]
+    assert built[0][1] == built[1][1]
+    assert np.allclose(built[0][2], built[1][2], atol=1e-12)
