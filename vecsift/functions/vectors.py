@@ -42,10 +42,6 @@ def scale_to_unit(col: Column, norm: Column) -> Column:
     return F.zip_with(col, denom, lambda x, d: (x.cast("double") / d).cast("float"))
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product in double precision (arrays of equal length)."""
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
 def max_abs_difference(a: Column, b: Column) -> Column:

@@ -30,8 +30,6 @@ def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "articles")
 
 
-def half_dump(spark: SparkSession, tables_dir: str) -> int:
-    return _articles(spark, tables_dir).count() // 2
 
 
 def scan_articles_in_dump_order(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:

@@ -70,27 +70,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_folder(spark: SparkSession, *parts: str) -> str:
-    """A deterministic path below the shared work folder, for reusable build stages."""
-    return "/".join([checkpoint_root(spark), *parts])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf).exists(jpath)
 
 
 def materialize(df):
