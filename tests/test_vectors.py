@@ -149,3 +149,17 @@ def test_normalised_source_is_unit_or_zero(spark, sf001):
     norms = src.select(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)).alias("n")).collect()
     assert all(abs(r["n"] - 1) < 1e-6 or r["n"] == 0 for r in norms)
     assert src.select("page_id").distinct().count() == src.count()
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    t1, t2 = T0, T0 + dt.timedelta(days=1)
+    rows = [(p, "m", [float(p), float(i), 1.0], t1 if i == 0 else t2) for p in range(6) for i in range(2)]
+    table = CurrentVectors(spark, str(tmp_path / "log"))
+    table.upsert(_vectors(spark, rows[:5]), _specs(spark))
+    table.upsert(_vectors(spark, rows[5:]), _specs(spark))
+    before = sorted(tuple(r) for r in table.current().collect())
+    base = table.compact()
+    assert base == 2
+    assert sorted(tuple(r) for r in table.current().collect()) == before
+    table.upsert(_vectors(spark, rows), _specs(spark))
+    assert sorted(tuple(r) for r in table.current().collect()) == before
