@@ -229,6 +229,20 @@ _SQL_REQUEST_ROWS = """
 ))
 """
 
+_INDEX_SOURCE_SQL = """
+SELECT page_id, list_transform(embedding, lambda x: CAST(CAST(x AS DOUBLE) / greatest(n, 1e-12) AS FLOAT)) AS embedding
+FROM (
+  SELECT *, sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS n
+  FROM (
+    SELECT * FROM (
+      SELECT DISTINCT v.page_id, v.embedded_at, v.embedding FROM page_vectors v JOIN encoder_specs s USING (model)
+      WHERE v.model = 'enc-a' AND v.embedding IS NOT NULL AND len(v.embedding) = s.dimension
+        AND NOT coalesce(list_bool_or(list_transform(v.embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))), false)
+    ) QUALIFY embedded_at = max(embedded_at) OVER (PARTITION BY page_id)
+  ) QUALIFY count(*) OVER (PARTITION BY page_id) = 1
+)
+"""
+
 _SQL_MISMATCHED = f"""
 list_filter([
   CASE WHEN metric IS DISTINCT FROM 'cosine' THEN 'metric' END,
@@ -274,3 +288,49 @@ SELECT manifest_path,
   CAST(coalesce(list_sum(list_transform(coalesce(files, []), lambda x: coalesce(x.rows, 0))), 0) AS BIGINT) AS file_rows
 FROM index_manifests
 """
+
+_SQL_LVQ = """
+WITH src AS ({source}),
+e AS (SELECT page_id, embedding, generate_subscripts(embedding, 1) AS j, unnest(embedding) AS x FROM src),
+mu AS (SELECT list(m ORDER BY j) AS mu FROM (SELECT j, avg(CAST(x AS DOUBLE)) AS m FROM e GROUP BY j)),
+r AS (
+  SELECT page_id, embedding AS x, mu.mu AS mu,
+         list_transform(range(1, len(embedding) + 1), lambda i: CAST(embedding[i] AS DOUBLE) - mu.mu[i]) AS r
+  FROM src CROSS JOIN mu
+),
+q AS (
+  SELECT page_id, x, mu, r, list_min(r) AS lo, (list_max(r) - list_min(r)) / 255 AS step FROM r
+),
+c AS (
+  SELECT page_id, x, mu, lo, step,
+    list_transform(r, lambda v: CASE WHEN step > 0 THEN least(greatest(floor((v - lo) / step + 0.5), 0), 255) ELSE 0 END) AS codes
+  FROM q
+),
+y AS (
+  SELECT page_id, x, lo, step,
+    list_transform(range(1, len(codes) + 1), lambda i: mu[i] + lo + step * codes[i]) AS y
+  FROM c
+)
+SELECT page_id, x, y, step,
+  list_max(list_transform(range(1, len(y) + 1), lambda i: abs(y[i] - CAST(x[i] AS DOUBLE)))) AS max_error,
+  sqrt(list_sum(list_transform(y, lambda v: v * v))) AS norm
+FROM y
+"""
+
+
+def _lvq_sql(source_sql: str) -> str:
+    return _SQL_LVQ.format(source=source_sql)
+
+
+DEQUANTIZED_POSTINGS_SQL = f"""
+SELECT page_id, CAST(y AS FLOAT[]) AS embedding, max_error FROM ({_lvq_sql(_INDEX_SOURCE_SQL)})
+"""
+
+QUANTIZATION_ERROR_SQL = f"""
+SELECT count(*) AS pages, avg(max_error) AS mean_error, max(max_error) AS max_error, max(step) AS max_step,
+  count(*) FILTER (WHERE max_error > step / 2 + 1e-6) AS violations,
+  max(abs(list_sum(list_transform(x, lambda v: CAST(v AS DOUBLE) * CAST(v AS DOUBLE)))
+      - list_sum(list_transform(range(1, len(y) + 1), lambda i: CAST(x[i] AS DOUBLE) * y[i])) / greatest(norm, 1e-12)))
+    AS max_distance_error
+FROM ({_lvq_sql(_INDEX_SOURCE_SQL)})
+"""
