@@ -198,6 +198,8 @@ def test_audit_names_each_damage(spark, built, tmp_path):
     for name, problem in expected.items():
         found = {r["problem"] for r in pkg.audit_package(spark, damages[name], source, req).collect()}
         assert problem in found, (name, found)
+    with pytest.raises(RuntimeError, match="failed its audit"):
+        pkg.audit_package(spark, damages["missing"], source, req, strict=True)
 
 
 def test_probed_scan_prunes_bucket_folders(spark, sf001):

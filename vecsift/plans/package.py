@@ -290,9 +290,7 @@ def build_package(
     }
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
     package = open_package(spark, path)
-    problems = audit_package(spark, path, source, request(nlist, ntotal, dimension)).collect()
-    if problems:
-        raise RuntimeError(f"fresh index at {path} failed its audit: {[tuple(r) for r in problems]}")
+    audit_package(spark, path, source, request(nlist, ntotal, dimension), strict=True)
     return package
 
 
@@ -356,12 +354,13 @@ def find_reusable(spark: SparkSession, warehouse: str, req: dict) -> tuple[str,
 # --- audit ------------------------------------------------------------------
 
 
-def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict) -> DataFrame:
+def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict, strict: bool = False) -> DataFrame:
     """``package, problem, count`` for every problem of a package against its source.
 
     Objects are checked against the manifest (missing, size, checksum); only
     intact posting files are read for row and key checks; settings are
     compared with ``req``; the manifest's own structure is audited too.
+    With ``strict``, any problem fails the job.
     """
     path = path.rstrip("/")
     previous = spark.conf.get("spark.sql.files.ignoreCorruptFiles", "false")
@@ -434,4 +433,6 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict)
     # corrupt files are being skipped, then restore the setting.
     rows = result.collect()
     spark.conf.set("spark.sql.files.ignoreCorruptFiles", previous)
+    if strict and rows:
+        raise RuntimeError(f"index at {path} failed its audit: {[(r['problem'], r['count']) for r in rows]}")
     return spark.createDataFrame(rows, "package string, problem string, count long")
