@@ -87,11 +87,7 @@ def publish(spark: SparkSession, tables_dir: str, output: str, *, rows: int | No
     spec = corpus_jobs.encoder_spec(ws.specs(), vec_ops.INDEX_MODEL)
     documents = corpus_jobs.write_documents(spark, articles, rows, f"{ws.root}/documents-{rows}", spec)
     package = ws.index(nlist)
-    problems = pkg.audit_package(
-        spark, package.path, source, pkg.request(nlist, source_rows, int(spec["dimension"]))
-    ).collect()
-    if problems:
-        raise RuntimeError(f"index failed its audit: {[tuple(r) for r in problems]}")
+    pkg.audit_package(spark, package.path, source, pkg.request(nlist, source_rows, int(spec["dimension"])), strict=True)
 
     staging = f"{output}.staging-{uuid.uuid4().hex[:12]}"
     pairs = _folder_pairs(spark, documents, f"{staging}/{corpus_jobs.DOCUMENTS}")
