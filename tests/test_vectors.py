@@ -163,3 +163,23 @@ def test_compaction_keeps_the_current_table(spark, tmp_path):
     assert sorted(tuple(r) for r in table.current().collect()) == before
     table.upsert(_vectors(spark, rows), _specs(spark))
     assert sorted(tuple(r) for r in table.current().collect()) == before
+
+
+def test_rejected_vectors_are_quarantined_and_strict_mode_fails(spark, sf001, tmp_path):
+    from vecsift.plans import vectors as jobs
+
+    quarantine = str(tmp_path / "quarantine")
+    statuses = jobs.validate_vectors(spark, sf001, quarantine=quarantine)
+    rejected = statuses.where(F.col("status") != "ok").count()
+    assert rejected > 0
+    assert spark.read.parquet(quarantine).count() == rejected
+    with pytest.raises(Exception, match="rejected vector"):
+        jobs.validate_vectors(spark, sf001, quarantine=str(tmp_path / "q2"), strict=True).collect()
+
+
+def test_unanswerable_requests_are_quarantined(spark, sf001, tmp_path):
+    from vecsift.plans import search as jobs
+
+    quarantine = str(tmp_path / "requests")
+    clean = jobs.clean_search_requests(spark, sf001, quarantine=quarantine)
+    assert spark.read.parquet(quarantine).count() == clean.where(F.col("status") != "ok").count() > 0
