@@ -141,3 +141,18 @@ def test_pooling_of_encoder_batches():
     pooled = mean_pool_normalize(hidden, mask)
     assert np.allclose(pooled[0], np.asarray([2.0, 3.0]) / np.sqrt(13.0))
     assert np.allclose(pooled[1], [0.0, 0.0])
+
+
+def test_object_listing_matches_the_bytes(spark, tmp_path):
+    import hashlib
+
+    from vecsift.sources.sinks import describe_objects
+
+    folder = tmp_path / "objects"
+    (folder / "nested" / "deeper").mkdir(parents=True)
+    # Made-up file contents, including an empty file and one larger than a read chunk.
+    contents = {"a.txt": b"alpha", "nested/empty": b"", "nested/deeper/big.bin": bytes(range(256)) * 40000}
+    for rel, data in contents.items():
+        (folder / rel).write_bytes(data)
+    got = {r["path"]: (r["size"], r["sha256"]) for r in describe_objects(spark, str(folder)).collect()}
+    assert got == {rel: (len(data), hashlib.sha256(data).hexdigest()) for rel, data in contents.items()}
