@@ -53,3 +53,19 @@ def test_numbering_windows_are_partitioned_by_bucket(spark, sf001):
     ranked, _ = ordering.dense_rank(rows, "dump_row", "doc_id", rows_per_bucket=20)
     windows = [line for line in _plan(ranked).splitlines() if "Window [" in line]
     assert windows and all("_bucket" in line for line in windows)
+
+
+def test_per_group_seed_selection_is_trimmed_before_the_shuffle(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.range(1000).select(
+        F.col("id").alias("page_id"), (F.col("id") % 3).cast("int").alias("root")
+    ).withColumn("_h", F.md5(F.col("page_id").cast("string")))
+    window = Window.partitionBy("root").orderBy("_h", "page_id")
+    seeds = rows.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") <= F.lit(4))
+    lines = _plan(seeds).splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert partial and exchange and max(partial) > min(exchange)
+    assert seeds.count() == 12
