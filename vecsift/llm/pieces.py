@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from ..sources.tables import read_table
@@ -171,7 +172,8 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     text is read as empty and has no pieces.  Repeated rows each get their own row.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select(F.col(key).alias(key)).schema.add("ids", "array<int>").add("edges", "array<int>")
+    numbers = T.ArrayType(T.IntegerType())
+    schema = docs.select(F.col(key).alias(key)).schema.add("ids", numbers).add("edges", numbers)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(sent.value)
