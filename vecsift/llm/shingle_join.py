@@ -8,18 +8,19 @@ query is too small is never opened.
 Which groups a query has to be held against is found without comparing all of
 them.  Two sets of a and b tokens with similarity t differ in at most
 (1 - t) / (1 + t) * (a + b) tokens.  Tokens are dealt into more slices than that by
-their hash, so at least one slice is the same in both, and its signature brings
-them together.  No link is lost:
+their hash, and each differing token spoils one slice at most.  The others are the
+same in both sets and have the same signature.  So every set knows how many
+signatures it must share with a partner, and a group that shares fewer with a query
+holds no partner.  No link is lost:
 
-- A slice that is empty in both says nothing.  A set with so many empty slices that
-  the bound could fail also gives out each token as a signature.
+- A slice that is empty in both says nothing, so empty slices lower the number.
+  Where it would fall below one, each token is given out as a signature too.
 - Sets of different size must deal into equally many slices.  Sizes form levels; a
   set that can have a partner in the next level deals its tokens for that one too.
 
 Grouping goes in two steps.  Each document is first held against one
-candidate, the smallest id it shares a slice with; links found there make up
-the groups.  Only documents that share a slice with a document of another group
-then query that group.  A family of copies is thus compared with one of its
+candidate that it shares many slices with; links found there make up the groups.
+Only documents that share enough slices with another group then query that group.  A family of copies is thus compared with one of its
 members, not pair by pair, and the result is still exact for components.
 """
 
@@ -77,12 +78,12 @@ def _level_starts(most: int = 1 << 40) -> np.ndarray:
 LEVELS = _level_starts()
 
 
-def slice_signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all slices of all rows, and their rows."""
+def slice_signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all slices of all rows, their rows, and how many the row must share with a partner."""
     share = (100 - percent) / (100 + percent)
     sizes = np.diff(bounds)
     own_level = np.searchsorted(LEVELS, sizes, "right") - 1
-    found, owners = [], []
+    found, owners, needs = [], [], []
     for step in (0, 1):
         level = own_level + step
         # Without a differing token the sets are equal, which their digests tell.
@@ -104,19 +105,23 @@ def slice_signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         filled = np.bincount(cell, minlength=len(sums)) > 0
         number = np.arange(len(sums)) - np.repeat(first, slices)
         marks = mix((np.repeat(slices, slices) << 32 | number).astype(np.uint64))
-        found.append(mix(sums ^ marks)[filled])
-        owners.append(np.repeat(rows, slices)[filled])
         empty = slices - np.add.reduceat(filled, first)
         # Partners met here are no larger than this level allows.
         partner = np.minimum(counts * 100 / percent, LEVELS[level[rows] + 1] - 1)
-        weak = empty >= slices - np.floor(share * (counts + partner) + 1e-6)
+        need = (slices - np.floor(share * (counts + partner) + 1e-6) - empty).astype(np.int64)
+        weak = need < 1
+        need = np.maximum(need, 1)
+        found.append(mix(sums ^ marks)[filled])
+        owners.append(np.repeat(rows, slices)[filled])
+        needs.append(np.repeat(need, slices)[filled])
         if weak.any():
             by_token = np.repeat(weak, counts)
             found.append(mix(own[by_token] ^ np.repeat(mix(slices.astype(np.uint64)), counts)[by_token]))
             owners.append(np.repeat(rows, counts)[by_token])
+            needs.append(np.ones(int(by_token.sum()), np.int64))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(found), np.concatenate(owners), np.concatenate(needs)
 
 
 def _digests(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,45 +146,48 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``signature, id`` of every slice that at least two rows of ``id, text`` have."""
+    """``signature, id, need`` of every slice that at least two rows of ``id, text`` have."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 tokens, bounds = shingle_tokens(data, offsets, width)
-                signatures, rows = slice_signatures(tokens, bounds, percent)
+                signatures, rows, needs = slice_signatures(tokens, bounds, percent)
                 # Of equal sets in a block, the smallest id stands for all.
-                order = np.lexsort((ids[first:end], *_digests(tokens, bounds)))
-                x, y = (d[order] for d in _digests(tokens, bounds))
+                x, y = _digests(tokens, bounds)
+                order = np.lexsort((ids[first:end], x, y))
                 stands = np.ones(end - first, bool)
-                stands[order[1:]] = (x[1:] != x[:-1]) | (y[1:] != y[:-1])
+                stands[order[1:]] = (x[order[1:]] != x[order[:-1]]) | (y[order[1:]] != y[order[:-1]])
                 keep = stands[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signatures[keep].view(np.int64)), pa.array(ids[first:end][rows[keep]])], ["signature", "id"]
-                )
+                yield _slices(signatures[keep].view(np.int64), ids[first:end][rows[keep]], needs[keep].astype(np.int32))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of a signature that has several; the last row of a batch waits for the next."""
-        last_signature, last_id, last_sent = None, None, False
+        """Rows whose signature comes more than once; a batch's last row waits for the next batch."""
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
+        before = None
         for batch in batches:
-            signatures, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            signatures, ids, needs = (np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held))
             if not len(ids):
                 continue
             same = signatures[1:] == signatures[:-1]
-            keep = np.zeros(len(ids), bool)
+            keep = np.append(same, False)
             keep[1:] |= same
-            keep[:-1] |= same
-            follows = last_signature is not None and signatures[0] == last_signature
-            keep[0] |= follows
-            out_signatures, out_ids = signatures[keep], ids[keep]
-            if follows and not last_sent:
-                out_signatures, out_ids = np.append(out_signatures, last_signature), np.append(out_ids, last_id)
-            last_signature, last_id, last_sent = signatures[-1], ids[-1], bool(keep[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(out_signatures), pa.array(out_ids)], ["signature", "id"])
+            keep[0] |= signatures[0] == before
+            if len(ids) > 1:
+                before = signatures[-2]
+            held = [c[-1:] for c in (signatures, ids, needs)]
+            yield _slices(signatures[:-1][keep[:-1]], ids[:-1][keep[:-1]], needs[:-1][keep[:-1]])
+        keep = held[0] == before
+        yield _slices(*(c[keep] for c in held))
 
-    dealt = docs.select("id", "text").mapInArrow(deal, "signature long, id long")
-    return dealt.repartition("signature").sortWithinPartitions("signature").mapInArrow(repeated, "signature long, id long")
+    schema = "signature long, id long, need int"
+    dealt = docs.select("id", "text").mapInArrow(deal, schema)
+    return dealt.repartition("signature").sortWithinPartitions("signature").mapInArrow(repeated, schema)
+
+
+def _slices(signatures: np.ndarray, ids: np.ndarray, needs: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(ids), pa.array(needs)], ["signature", "id", "need"])
 
 
 def _intersection(a: np.ndarray, b: np.ndarray) -> int:
@@ -206,18 +214,15 @@ def open_group(members: list[np.ndarray], queries: list[np.ndarray], percent: in
 def query_groups(members: DataFrame, queries: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between queries and the members of the groups they name.
 
-    ``members`` and ``queries`` hold ``group, id``.  Members of a group count as connected, so
-    one link for each query and matrix row is enough.  Large groups form several rows of the
-    matrix, and many queries are split, so that each task holds a bounded number of texts.
+    Both tables hold ``group, row, id``; a row of the matrix has about GROUP_MEMBERS members.  Members
+    of a group count as connected, so one link for each query and row is enough.
+    Many queries of one row are split, so that each task holds a bounded number of texts.
     """
-    rows_of = lambda t, most, name: t.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
-    parts = rows_of(members, GROUP_MEMBERS, "rows").join(rows_of(queries, GROUP_QUERIES, "runs"), "group")
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    one_of = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
-    placed = (
-        members.join(parts, "group").select("group", "id", F.lit(0).alias("asks"), one_of("rows").alias("row"), every("runs").alias("run"))
-    ).unionByName(
-        queries.join(parts, "group").select("group", "id", F.lit(1).alias("asks"), every("rows").alias("row"), one_of("runs").alias("run"))
+    runs = queries.groupBy("group", "row").agg(F.ceil(F.count(F.lit(1)) / GROUP_QUERIES).cast("int").alias("runs"))
+    every = F.explode(F.sequence(F.lit(0), F.col("runs") - 1))
+    one = F.pmod(F.xxhash64("id"), F.col("runs")).cast("int")
+    placed = members.join(runs, ["group", "row"]).select("group", "row", "id", F.lit(0).alias("asks"), every.alias("run")).unionByName(
+        queries.join(runs, ["group", "row"]).select("group", "row", "id", F.lit(1).alias("asks"), one.alias("run"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,6 +263,14 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _texts(known: DataFrame, *tables: DataFrame) -> DataFrame:
+    """``id, text`` of the ids in the tables, stored for the joins that follow."""
+    ids = tables[0].select("id")
+    for table in tables[1:]:
+        ids = ids.unionAll(table.select("id"))
+    return materialize(join_small(known, materialize(ids.distinct()), "id"))
+
+
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key, n_shingles, component_id`` for every row.
 
@@ -280,35 +293,41 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         sets.join(copies, ["n_shingles", "x", "y"]).where("id != first").groupBy("id").agg(F.min("first").alias("first"))
     )
     slices = materialize(
-        shared_slices(known, width, percent).join(copy_of, "id", "left")
-        .select("signature", F.coalesce("first", "id").alias("id")).distinct()
+        join_small(shared_slices(known, width, percent), copy_of, "id", "left")
+        .select("signature", F.coalesce("first", "id").alias("id"), "need").distinct()
     )
+    enough = F.count(F.lit(1)) >= F.min("need")
     heads = slices.groupBy("signature").agg(F.min("id").alias("group"), F.max("id").alias("last")).where("group < last").drop("last")
-    first_queries = materialize(
-        slices.join(heads, "signature").where("id != group").groupBy("id").agg(F.min("group").alias("group"))
+    candidates = (
+        slices.join(heads, "signature").where("id != group")
+        .groupBy("id", "group").agg(F.count(F.lit(1)).alias("n"), enough.alias("enough")).where("enough")
+    )
+    queries = materialize(
+        candidates.groupBy("id").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group")).withColumn("row", F.lit(0))
     )
-    wanted = materialize(first_queries.select("id").unionAll(first_queries.select("group")).distinct())
-    texts = materialize(join_small(known, wanted, "id"))
-    pivots = first_queries.select("group").distinct().select("group", F.col("group").alias("id"))
-    links = materialize(query_groups(pivots, first_queries.select("group", "id"), texts, width, percent))
+    pivots = queries.select("group", "row", F.col("group").alias("id")).distinct()
+    links = materialize(query_groups(pivots, queries, _texts(known, pivots, queries), width, percent))
 
     groups = connected_components(links)
-    grouped = slices.join(groups, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("own"))
-    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("n"))
-    mixed = grouped.groupBy("signature").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    meeting = grouped.join(mixed.select("signature"), "signature")
-    sized = materialize(
-        meeting.join(sizes.withColumnRenamed("group", "own"), "own", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    row = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / GROUP_MEMBERS)).cast("int")
+    groups = materialize(groups.join(sizes, "component").select("id", F.col("component").alias("group"), row.alias("row"), "size"))
+    grouped = join_small(slices, groups, "id", "left").select(
+        "signature", "id", "need", F.coalesce("group", "id").alias("group"), F.coalesce("row", F.lit(0)).alias("row"),
+        F.coalesce("size", F.lit(1)).alias("size"),
     )
-    there = sized.select("signature", F.col("own").alias("group"), F.col("n").alias("m")).distinct()
+    several = grouped.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    meeting = materialize(grouped.join(several.select("signature"), "signature"))
+    held = meeting.select("signature", F.col("group").alias("other"), F.col("row").alias("part"), F.col("size").alias("width")).distinct()
     # The smaller group asks the larger one.
-    asks = F.struct("n", "own") < F.struct("m", "group")
-    later_queries = materialize(sized.join(there, "signature").where(asks).select("group", "id").distinct())
-    named = later_queries.select("group").distinct()
-    members = groups.withColumnRenamed("component", "group").join(named, "group", "left_semi").select("group", "id")
-    singles = named.join(groups.select(F.col("component").alias("group")), "group", "left_anti")
-    members = members.unionByName(singles.select("group", F.col("group").alias("id")))
-    more = materialize(query_groups(members, later_queries, texts, width, percent))
+    asks = F.struct("size", "group") < F.struct("width", "other")
+    later = materialize(
+        meeting.join(held, "signature").where(asks)
+        .groupBy("id", F.col("other").alias("group"), F.col("part").alias("row")).agg(enough.alias("enough")).where("enough").drop("enough")
+    )
+    named = later.select("group", "row").distinct()
+    members = named.join(groups.select("group", "row", "id"), ["group", "row"], "left").select("group", "row", F.coalesce("id", "group").alias("id"))
+    more = materialize(query_groups(members, later, _texts(known, members, later), width, percent))
 
     linked = connected_components(links.unionAll(more))
     placed = copy_of.join(linked.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component"))
