@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.tables import read_table
 from .columns import bind, whole_text, word_array
 
@@ -69,40 +70,33 @@ def _shares(counts: Column) -> Column:
     return bind(total, lambda n: F.transform(counts, lambda x: x / F.greatest(n, F.lit(1))))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in a 3-word window found twice or more in the text."""
+def _window_hashes(words: Column) -> Column:
+    """One hash for each 3-word window."""
+    firsts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.transform(firsts, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
 
-    def covered(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
-        def repeated(s: Column) -> Column:
-            same = F.filter(
-                s,
-                lambda x, i: F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False))
-                | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)),
-            )
-            return F.array_sort(F.transform(same, lambda x: x["i"]))
+def _repeated_words(windows: Column) -> Column:
+    """Words that lie in a 3-word window found twice or more, from the windows' hashes."""
+    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
-        # Each further window adds the words that the one before it does not reach.
-        start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n"))
-        return F.aggregate(
-            bind(placed, repeated),
-            start,
-            lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n")),
-            lambda acc: acc["n"],
+    def repeated(s: Column) -> Column:
+        same = F.filter(
+            s,
+            lambda x, i: F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False))
+            | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)),
         )
-
-    triples = F.arrays_zip(
-        words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b"),
-        F.slice(words, 3, F.greatest(F.size(words), F.lit(1))).alias("c"),
-    )
-    hashes = F.transform(
-        F.slice(triples, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), lambda t: F.xxhash64(t["a"], t["b"], t["c"])
-    )
-    return bind(
-        hashes,
-        lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h)),
+        return F.array_sort(F.transform(same, lambda x: x["i"]))
+
+    # Each further window adds the words that the one before it does not reach.
+    start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n"))
+    covered = F.aggregate(
+        bind(placed, repeated),
+        start,
+        lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n")),
+        lambda acc: acc["n"],
     )
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(covered)
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -112,7 +106,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     own.  Returns ``ref_lang, kind_shares, common_words, common_shares``; the last
     array has one more entry, the share of all other words.
     """
-    counts = (
+    counts = materialize(
         docs.select(
             F.coalesce(F.col(lang), F.lit("")).alias("ref_lang"), F.explode(word_array(whole_text(F.col(text)))).alias("word")
         )
@@ -182,14 +176,14 @@ def quality_verdicts(
         "body",
         word_array(F.col("body")).alias("words"),
         F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-    )
+    ).withColumn("windows", _window_hashes(words))
     measured = base.select(
         key,
         "ref_lang",
         F.size(words).cast("long").alias("n_words"),
         F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        bind(words, _repeated_words).alias("n_repeat_words"),
+        _repeated_words(F.col("windows")).alias("n_repeat_words"),
         _kind_counts(F.array_join(words, "")).alias("kinds"),
         F.array_remove(F.split(F.lower("body"), TERM_SEPARATOR), "").alias("terms"),
     )
