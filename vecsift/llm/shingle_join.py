@@ -196,65 +196,67 @@ def _intersection(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()) if len(b) else 0
 
 
-def open_group(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """For each query that links with a member: its index and the first such member's."""
-    union = members[0] if len(members) == 1 else np.unique(np.concatenate(members))
-    for q, query in enumerate(queries):
+def open_group(members: list[tuple], queries: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between queries and members, both given as id, what it is connected with, tokens.
+
+    A query whose overlap with the union of all members is too small is passed over.
+    """
+    if not members or not queries:
+        return
+    union = members[0][2] if len(members) == 1 else np.unique(np.concatenate([tokens for _, _, tokens in members]))
+    for query_id, query_own, query in queries:
         if 100 * _intersection(query, union) < percent * len(query):
             continue
-        for m, member in enumerate(members):
-            if percent * max(len(query), len(member)) > 100 * min(len(query), len(member)):
+        linked = {query_own}
+        for member_id, own, member in members:
+            if own in linked or percent * max(len(query), len(member)) > 100 * min(len(query), len(member)):
                 continue
             shared = _intersection(query, member)
             if 100 * shared >= percent * (len(query) + len(member) - shared):
-                yield q, m
-                break
+                linked.add(own)
+                yield query_id, member_id
 
 
 def query_groups(members: DataFrame, queries: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` between queries and the members of the groups they name.
 
-    Both tables hold ``group, row, id``; a row of the matrix has about GROUP_MEMBERS members.  Members
-    of a group count as connected, so one link for each query and row is enough.
-    Many queries of one row are split, so that each task holds a bounded number of texts.
+    ``members`` holds ``group, row, id, own``, where a row of the matrix has about GROUP_MEMBERS
+    members; ``queries`` holds the same for each row to be asked.  ``own`` names what a document is
+    already connected with: links within it are not looked for, and one link to each
+    other is enough.  Many queries of one row are split, so that each task holds a
+    bounded number of texts.
     """
     runs = queries.groupBy("group", "row").agg(F.ceil(F.count(F.lit(1)) / GROUP_QUERIES).cast("int").alias("runs"))
     every = F.explode(F.sequence(F.lit(0), F.col("runs") - 1))
     one = F.pmod(F.xxhash64("id"), F.col("runs")).cast("int")
-    placed = members.join(runs, ["group", "row"]).select("group", "row", "id", F.lit(0).alias("asks"), every.alias("run")).unionByName(
-        queries.join(runs, ["group", "row"]).select("group", "row", "id", F.lit(1).alias("asks"), one.alias("run"))
+    key = ["group", "row"]
+    placed = members.join(runs, key).select(*key, every.alias("run"), F.lit(0).alias("asks"), "id", "own").unionByName(
+        queries.join(runs, key).select(*key, one.alias("run"), F.lit(1).alias("asks"), "id", "own")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by matrix row, members first; a matrix row may go on in the next batch."""
-        key, members_now, member_ids, queries_now, query_ids = None, [], [], [], []
-
-        def links() -> list[tuple[int, int]]:
-            if not members_now or not queries_now:
-                return []
-            return [(query_ids[q], member_ids[m]) for q, m in open_group(members_now, queries_now, percent)]
-
+        now, sides = None, ([], [])
         for batch in batches:
             found = []
             keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
-            asks, ids = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-            for first, end, data, offsets in text_blocks(batch.column(5)):
+            asks, ids, own = (batch.column(i).to_pylist() for i in (3, 4, 5))
+            for first, end, data, offsets in text_blocks(batch.column(6)):
                 tokens, bounds = shingle_tokens(data, offsets, width)
                 for i in range(first, end):
-                    if keys[i] != key:
-                        found += links()
-                        key, members_now, member_ids, queries_now, query_ids = keys[i], [], [], [], []
-                    (queries_now if asks[i] else members_now).append(tokens[bounds[i - first] : bounds[i - first + 1]].copy())
-                    (query_ids if asks[i] else member_ids).append(ids[i])
+                    if keys[i] != now:
+                        found += open_group(*sides, percent)
+                        now, sides = keys[i], ([], [])
+                    sides[asks[i]].append((ids[i], own[i], tokens[bounds[i - first] : bounds[i - first + 1]].copy()))
             yield _pairs(found)
-        yield _pairs(links())
+        yield _pairs(list(open_group(*sides, percent)))
 
-    order = ["group", "row", "run"]
+    order = [*key, "run", "asks", "id"]
     return (
         placed.join(texts, "id")
-        .repartition(*order)
-        .sortWithinPartitions(*order, "asks", "id")
-        .select(*order, "asks", "id", "text")
+        .repartition(*order[:3])
+        .sortWithinPartitions(*order)
+        .select(*order, "own", "text")
         .mapInArrow(compare, "a long, b long")
     )
 
@@ -303,30 +305,42 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         .groupBy("id", "group").agg(F.count(F.lit(1)).alias("n"), enough.alias("enough")).where("enough")
     )
     queries = materialize(
-        candidates.groupBy("id").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group")).withColumn("row", F.lit(0))
+        candidates.groupBy("id").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group"))
+        .select("group", F.lit(0).alias("row"), "id", F.col("id").alias("own"))
     )
-    pivots = queries.select("group", "row", F.col("group").alias("id")).distinct()
+    pivots = queries.select("group", "row", F.col("group").alias("id"), F.col("group").alias("own")).distinct()
     links = materialize(query_groups(pivots, queries, _texts(known, pivots, queries), width, percent))
 
-    groups = connected_components(links)
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    row = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / GROUP_MEMBERS)).cast("int")
-    groups = materialize(groups.join(sizes, "component").select("id", F.col("component").alias("group"), row.alias("row"), "size"))
+    # A group is a candidate with all that were held against it, linked or not.
+    connected = connected_components(links)
+    sizes = connected.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    heard = queries.select("id", "group").unionAll(
+        pivots.select("id", F.col("id").alias("group")).join(queries.select("id"), "id", "left_anti")
+    )
+    rows = heard.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS).cast("int").alias("rows"))
+    groups = materialize(
+        heard.join(rows, "group").join(connected.join(sizes, "component"), "id", "left")
+        .select("id", "group", "rows", F.coalesce("component", "id").alias("own"), F.coalesce("size", F.lit(1)).alias("size"))
+    )
+    rank = F.struct("size", "own")
     grouped = join_small(slices, groups, "id", "left").select(
-        "signature", "id", "need", F.coalesce("group", "id").alias("group"), F.coalesce("row", F.lit(0)).alias("row"),
-        F.coalesce("size", F.lit(1)).alias("size"),
+        "signature", "id", "need", F.coalesce("group", "id").alias("group"), F.coalesce("rows", F.lit(1)).alias("rows"),
+        F.coalesce("own", "id").alias("own"), F.coalesce("size", F.lit(1)).alias("size"),
     )
-    several = grouped.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    several = grouped.groupBy("signature").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     meeting = materialize(grouped.join(several.select("signature"), "signature"))
-    held = meeting.select("signature", F.col("group").alias("other"), F.col("row").alias("part"), F.col("size").alias("width")).distinct()
-    # The smaller group asks the larger one.
-    asks = F.struct("size", "group") < F.struct("width", "other")
-    later = materialize(
-        meeting.join(held, "signature").where(asks)
-        .groupBy("id", F.col("other").alias("group"), F.col("part").alias("row")).agg(enough.alias("enough")).where("enough").drop("enough")
+    held = meeting.groupBy("signature", F.col("group").alias("other"), F.col("rows").alias("parts")).agg(F.max(rank).alias("top"))
+    # Of two documents, the one connected with fewer others asks.
+    later = (
+        meeting.join(held, "signature").where(rank < F.col("top"))
+        .groupBy("id", "own", F.col("other").alias("group"), F.col("parts").alias("rows")).agg(enough.alias("enough")).where("enough")
     )
+    later = materialize(later.select("group", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "id", "own"))
+    in_row = groups.select("group", F.pmod(F.xxhash64("id"), F.col("rows")).cast("int").alias("row"), "id", "own")
     named = later.select("group", "row").distinct()
-    members = named.join(groups.select("group", "row", "id"), ["group", "row"], "left").select("group", "row", F.coalesce("id", "group").alias("id"))
+    members = named.join(in_row, ["group", "row"], "left").select(
+        "group", "row", F.coalesce("id", "group").alias("id"), F.coalesce("own", "group").alias("own")
+    )
     more = materialize(query_groups(members, later, _texts(known, members, later), width, percent))
 
     linked = connected_components(links.unionAll(more))
