@@ -118,9 +118,14 @@ def with_next(rows: DataFrame, key: str, columns: list[str], rows_per_bucket: in
             "k", [i / buckets for i in range(1, buckets)], 1 / (8 * buckets)
         )
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    cut = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket")
-    placed = cut.transform(rows.withColumn("_order", order)).withColumn("_guest", F.lit(0))
-    tops = cut.transform(rows.select(order.alias("_order"))).groupBy("_bucket").agg(F.max("_order").alias("top")).collect()
+
+    def cut(df: DataFrame) -> DataFrame:
+        if len(splits) == 2:
+            return df.withColumn("_bucket", F.lit(0.0))
+        return Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(df)
+
+    placed = cut(rows.withColumn("_order", order))
+    tops = cut(rows.select(order.alias("_order"))).groupBy("_bucket").agg(F.max("_order").alias("top")).collect()
     tops = sorted((r["_bucket"], r["top"]) for r in tops)
     # One row per bucket: the bucket above it, or the lowest for the highest.
     hosts = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
@@ -134,7 +139,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str], rows_per_bucket: in
     return (
         spread.withColumn("next", F.lead(F.struct(*columns)).over(within))
         .where(F.col("_place.guest") == 0)
-        .drop("_order", "_bucket", "_guest", "_host", "_place")
+        .drop("_order", "_bucket", "_host", "_place")
     )
 
 
