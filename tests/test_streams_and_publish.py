@@ -131,16 +131,39 @@ def test_embed_stream_appends_each_article_once(spark, tmp_path, sf001):
     assert all(abs(sum(v * v for v in r["embedding"]) - 1) < 1e-5 for r in rows)
 
 
-def test_pooling_of_encoder_batches():
+def test_onnx_encoder_pools_only_real_tokens(spark):
+    """A made-up tokenizer and model: a token's state is its id and 1."""
+    from types import SimpleNamespace
+
     import numpy as np
 
-    from vecsift.operators.encoders import mean_pool_normalize
+    from vecsift.operators.encoders import OnnxEncoder
+
+    class Stub(OnnxEncoder):
+        def _load(self):
+            def run(_, feeds):
+                ids = feeds["input_ids"].astype(np.float32)
+                return [np.stack([ids + 100 * (1 - feeds["attention_mask"]), np.ones_like(ids)], axis=2)]
+
+            encode = lambda texts: [SimpleNamespace(ids=[1, *map(len, t.split())]) for t in texts]
+            inputs = lambda: [SimpleNamespace(name=n) for n in ("input_ids", "attention_mask")]
+            return SimpleNamespace(encode_batch=encode), SimpleNamespace(get_inputs=inputs, run=run)
+
+    encoder = Stub("", "", repository="", revision="", dimension=2, batch_size=2)
+    df = spark.createDataFrame([(0, "aaa"), (1, None), (2, "a bb cccc")], "k int, t string").coalesce(1)
+    got = {r.k: r.embedding for r in encoder.embed(df, "t").collect()}
+    for k, mean in ((0, 2.0), (1, 1.0), (2, 2.0)):
+        assert np.allclose(got[k], np.array([mean, 1]) / np.hypot(mean, 1), atol=1e-6)
+
+
+def test_a_package_keeps_the_session_settings_and_text_search_sees_every_article(spark, sf001):
+    from vecsift.plans import text_search
+    from vecsift.plans.corpus import qualify_articles
 
-    hidden = np.asarray([[[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [[1.0, 1.0], [1.0, 1.0], [1.0, 1.0]]], np.float32)
-    mask = np.asarray([[1, 1, 0], [0, 0, 0]], np.float32)
-    pooled = mean_pool_normalize(hidden, mask)
-    assert np.allclose(pooled[0], np.asarray([2.0, 3.0]) / np.sqrt(13.0))
-    assert np.allclose(pooled[1], [0.0, 0.0])
+    before = spark.conf.get("spark.sql.files.ignoreCorruptFiles")
+    assert text_search.embed_documents(spark, sf001).count() == qualify_articles(spark, sf001).count()
+    text_search.search_text_requests(spark, sf001).count()
+    assert spark.conf.get("spark.sql.files.ignoreCorruptFiles") == before
 
 
 def test_object_listing_matches_the_bytes(spark, tmp_path):

@@ -72,11 +72,11 @@ def content_fingerprint(df: DataFrame, columns: list[str]) -> tuple[int, str]:
     row = F.to_json(F.struct(*[F.col(c) for c in columns]))
     h1 = F.xxhash64(row)
     h2 = F.xxhash64(F.concat(F.lit("~"), row))
-    # Sum each 64-bit hash as two 32-bit halves so the long sums never overflow.
+    # Sums of 32-bit halves as decimals, which hold more rows than any table has.
     parts = []
     for h in (h1, h2):
-        parts.append(F.sum(F.shiftrightunsigned(h, 32)))
-        parts.append(F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))))
+        parts.append(F.sum(F.shiftrightunsigned(h, 32).cast("decimal(20,0)")))
+        parts.append(F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)).cast("decimal(20,0)")))
     agg = df.agg(F.count(F.lit(1)).alias("n"), *[p.alias(f"p{i}") for i, p in enumerate(parts)]).first()
     n = int(agg["n"])
     digest = hashlib.sha256(
@@ -363,7 +363,6 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict,
     With ``strict``, any problem fails the job.
     """
     path = path.rstrip("/")
-    previous = spark.conf.get("spark.sql.files.ignoreCorruptFiles", "false")
     manifest_path = f"{path}/{MANIFEST}"
     manifest = files.read_json(spark, manifest_path)
     entries = manifest.get("postings", {}).get("files", [])
@@ -386,9 +385,9 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict,
     if present:
         # Damaged files are skipped rather than failing the audit; the
         # checksum check above already names them.
-        spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
         postings = (
             spark.read.schema(POSTINGS_SCHEMA)
+            .option("ignoreCorruptFiles", "true")
             .option("basePath", f"{path}/postings")
             .parquet(*[f"{path}/{p}" for p in present])
         )
@@ -429,10 +428,8 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict,
     if spark_rows:
         found = found.unionByName(spark.createDataFrame(spark_rows, "problem string, count long"))
     result = found.where(F.col("count") > 0).select(F.lit(path).alias("package"), "problem", "count")
-    # The problem list is small (a few rows per package); evaluate it while
-    # corrupt files are being skipped, then restore the setting.
+    # A few rows per package.
     rows = result.collect()
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", previous)
     if strict and rows:
         raise RuntimeError(f"index at {path} failed its audit: {[(r['problem'], r['count']) for r in rows]}")
     return spark.createDataFrame(rows, "package string, problem string, count long")

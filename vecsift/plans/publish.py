@@ -47,7 +47,7 @@ def copy_objects(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
                 fs.copy_file(inner_src, inner_dst)
             yield pd.DataFrame({"n": [len(frame)]})
 
-    listing.repartition(max(1, min(len(pairs), 256))).mapInPandas(run, "n long").collect()
+    listing.repartition(max(1, len(pairs))).mapInPandas(run, "n long").collect()
 
 
 def _folder_pairs(spark: SparkSession, source: str, target: str) -> list[tuple[str, str]]:

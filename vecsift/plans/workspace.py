@@ -19,22 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_instant
+from ..operators import corpus
 from ..operators import vectors as vec_ops
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from ..sources import files, sinks
 from ..sources.tables import read_table, table_path
 from . import package as pkg
 
-# Leaf clusters of a full-size build, and of a source under 10,000 vectors.
-LARGE_NLIST = 4096
-SMALL_NLIST = 16
-SMALL_SOURCE_ROWS = 10_000
+# Leaf clusters unless a build names its own number; full-size builds should (4,096 for 100,000 vectors).
+DEFAULT_NLIST = 16
 
 
 def default_nlist(rows: int) -> int:
-    """Leaf count for a source of ``rows`` vectors, never more than the rows."""
-    wanted = SMALL_NLIST if rows < SMALL_SOURCE_ROWS else LARGE_NLIST
-    return max(1, min(wanted, rows))
+    """DEFAULT_NLIST, or one leaf per vector where there are fewer vectors.
+
+    Only the default adapts: an explicit number above the rows fails the build.
+    """
+    return max(1, min(DEFAULT_NLIST, rows))
 
 
 class Workspace:
@@ -77,9 +78,9 @@ class Workspace:
         def write(path: str) -> None:
             build().write.mode("errorifexists").parquet(path)
 
-        return self.spark.read.parquet(self._published(name, write))
+        return self.spark.read.parquet(self.published(name, write))
 
-    def _published(self, name: str, build) -> str:
+    def published(self, name: str, build) -> str:
         """Path of a derived table, writing it first when it is not there yet."""
         final = f"{self.root}/{name}"
         if not files.exists(self.spark, final):
@@ -89,6 +90,14 @@ class Workspace:
                 files.delete_own(self.spark, staging)
         return final
 
+    def numbered_documents(self) -> DataFrame:
+        """Every qualifying dump row as a document, numbered 0.. in dump order."""
+
+        def build() -> DataFrame:
+            return corpus.to_documents(corpus.assign_dense_ids(materialize(corpus.qualifying_rows(self.table("articles")))))
+
+        return self.derived("numbered-documents", build)
+
     # --- vectors ---------------------------------------------------------
 
     def specs(self) -> DataFrame:
@@ -104,7 +113,7 @@ class Workspace:
         def build(path: str) -> None:
             sinks.write_vectors(vec_ops.index_source(self.current_vectors()), path)
 
-        return self.spark.read.parquet(self._published("index_source", build))
+        return self.spark.read.parquet(self.published("index_source", build))
 
     def index_source_before(self, cutoff: str) -> DataFrame:
         """The index source built only from deliveries up to ``cutoff``."""
@@ -115,7 +124,7 @@ class Workspace:
             current = vec_ops.latest_vectors(early, self.specs())
             sinks.write_vectors(vec_ops.index_source(current), path)
 
-        return self.spark.read.parquet(self._published(name, build))
+        return self.spark.read.parquet(self.published(name, build))
 
     # --- index -----------------------------------------------------------
 
@@ -125,6 +134,8 @@ class Workspace:
         src = source if source is not None else self.index_source()
         rows = src.count()
         nlist = nlist or default_nlist(rows)
+        if not 1 <= nlist <= max(1, rows):
+            raise ValueError(f"nlist must be between 1 and the {rows} vectors of the source, not {nlist}")
         key = (label, nlist)
         if key in self._packages:
             return self._packages[key]

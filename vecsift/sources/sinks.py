@@ -120,7 +120,7 @@ def describe_objects(spark: SparkSession, folder: str) -> DataFrame:
                 out.append((full[len(root):], size, sha.hexdigest()))
             yield pd.DataFrame(out, columns=["path", "size", "sha256"])
 
-    return listing.repartition(max(1, min(len(paths), 256))).mapInPandas(digest, schema)
+    return listing.repartition(max(1, len(paths))).mapInPandas(digest, schema)
 
 
 def row_group_stats(spark: SparkSession, folder: str, key: str) -> DataFrame:
@@ -150,4 +150,4 @@ def row_group_stats(spark: SparkSession, folder: str, key: str) -> DataFrame:
                         out.append((path[len(root):], g, stats.min, stats.max, group.num_rows))
             yield pd.DataFrame(out, columns=["file", "row_group", f"min_{key}", f"max_{key}", "rows"])
 
-    return listing.repartition(max(1, min(len(paths), 64))).mapInPandas(footers, schema)
+    return listing.repartition(max(1, len(paths))).mapInPandas(footers, schema)
