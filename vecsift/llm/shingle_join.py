@@ -20,8 +20,14 @@ holds no partner.  No link is lost:
 
 Grouping goes in two steps.  Each document is first held against one
 candidate that it shares many slices with; links found there make up the groups.
-Only documents that share enough slices with another group then query that group.  A family of copies is thus compared with one of its
-members, not pair by pair, and the result is still exact for components.
+Only documents that share enough slices with another group then query that group.  A
+family of copies is thus compared with one of its members, not pair by pair, and the
+result is still exact for components.
+
+A passage that many documents share makes signatures that bring all of them together.
+A document that must share n signatures with a partner may leave out its n - 1 most
+common ones and still shares one of the others, if both order them alike.  So documents
+meet by their telling signatures only; all of them are counted once two have met.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -327,12 +333,23 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         "signature", "id", "need", F.coalesce("group", "id").alias("group"), F.coalesce("rows", F.lit(1)).alias("rows"),
         F.coalesce("own", "id").alias("own"), F.coalesce("size", F.lit(1)).alias("size"),
     )
-    several = grouped.groupBy("signature").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    meeting = materialize(grouped.join(several.select("signature"), "signature"))
-    held = meeting.groupBy("signature", F.col("group").alias("other"), F.col("rows").alias("parts")).agg(F.max(rank).alias("top"))
+    several = grouped.groupBy("signature").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.count(F.lit(1)).alias("rows_with_it"))
+    place = F.row_number().over(Window.partitionBy("id", "need").orderBy(F.desc("rows_with_it"), "signature"))
+    meeting = materialize(
+        grouped.join(several.where("low < high").select("signature", "rows_with_it"), "signature")
+        .withColumn("telling", place >= F.col("need")).drop("rows_with_it")
+    )
+    held = materialize(
+        meeting.groupBy("signature", F.col("group").alias("other"), F.col("rows").alias("parts"))
+        .agg(F.max(rank).alias("top"), F.max(F.when(F.col("telling"), rank)).alias("telling_top"))
+    )
     # Of two documents, the one connected with fewer others asks.
+    met = (
+        meeting.where("telling").join(held.where("telling_top is not null"), "signature")
+        .where(rank < F.col("telling_top")).select("id", "other").distinct()
+    )
     later = (
-        meeting.join(held, "signature").where(rank < F.col("top"))
+        meeting.join(met, "id").join(held, ["signature", "other"]).where(rank < F.col("top"))
         .groupBy("id", "own", F.col("other").alias("group"), F.col("parts").alias("rows")).agg(enough.alias("enough")).where("enough")
     )
     later = materialize(later.select("group", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "id", "own"))
