@@ -18,11 +18,11 @@ holds no partner.  No link is lost:
 - Sets of different size must deal into equally many slices.  Sizes form levels; a
   set that can have a partner in the next level deals its tokens for that one too.
 
-Grouping goes in two steps.  Each document is first held against one
-candidate that it shares many slices with; links found there make up the groups.
-Only documents that share enough slices with another group then query that group.  A
-family of copies is thus compared with one of its members, not pair by pair, and the
-result is still exact for components.
+Grouping goes in two steps.  Each document joins the group of the one it shares most
+slices with, and is held against that one if they share enough.  Then only documents that
+share enough slices with another group's members query that group.  A family of copies is
+thus compared with one of its members, not pair by pair, and the result is still exact
+for components.
 
 A passage that many documents share makes signatures that bring all of them together.
 A document that must share n signatures with a partner may leave out its n - 1 most
@@ -49,7 +49,7 @@ from .words import distinct_per_row, hash_words, mix, text_blocks
 LEVEL_RATIO = 1.6
 
 # Members whose union forms one row of the matrix, and queries held against it at a time.
-GROUP_MEMBERS = 64
+GROUP_MEMBERS = 256
 GROUP_QUERIES = 256
 
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -306,23 +306,21 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
     enough = F.count(F.lit(1)) >= F.min("need")
     heads = slices.groupBy("signature").agg(F.min("id").alias("group"), F.max("id").alias("last")).where("group < last").drop("last")
-    candidates = (
+    best = F.struct("enough", "n", -F.col("group"))
+    nearest = materialize(
         slices.join(heads, "signature").where("id != group")
-        .groupBy("id", "group").agg(F.count(F.lit(1)).alias("n"), enough.alias("enough")).where("enough")
-    )
-    queries = materialize(
-        candidates.groupBy("id").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group"))
-        .select("group", F.lit(0).alias("row"), "id", F.col("id").alias("own"))
+        .groupBy("id", "group").agg(F.count(F.lit(1)).alias("n"), enough.alias("enough"))
+        .groupBy("id").agg(F.max_by("group", best).alias("group"), F.max("enough").alias("enough"))
     )
+    queries = nearest.where("enough").select("group", F.lit(0).alias("row"), "id", F.col("id").alias("own"))
     pivots = queries.select("group", "row", F.col("group").alias("id"), F.col("group").alias("own")).distinct()
     links = materialize(query_groups(pivots, queries, _texts(known, pivots, queries), width, percent))
 
-    # A group is a candidate with all that were held against it, linked or not.
+    # A group is a document with all that are nearest to it, linked or not.
     connected = connected_components(links)
     sizes = connected.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    heard = queries.select("id", "group").unionAll(
-        pivots.select("id", F.col("id").alias("group")).join(queries.select("id"), "id", "left_anti")
-    )
+    heads = nearest.select(F.col("group").alias("id"), "group").distinct().join(nearest.select("id"), "id", "left_anti")
+    heard = nearest.select("id", "group").unionByName(heads)
     rows = heard.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS).cast("int").alias("rows"))
     groups = materialize(
         heard.join(rows, "group").join(connected.join(sizes, "component"), "id", "left")
@@ -335,27 +333,25 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     )
     several = grouped.groupBy("signature").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.count(F.lit(1)).alias("rows_with_it"))
     place = F.row_number().over(Window.partitionBy("id", "need").orderBy(F.desc("rows_with_it"), "signature"))
+    in_row = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int").alias("row")
     meeting = materialize(
         grouped.join(several.where("low < high").select("signature", "rows_with_it"), "signature")
-        .withColumn("telling", place >= F.col("need")).drop("rows_with_it")
-    )
-    held = materialize(
-        meeting.groupBy("signature", F.col("group").alias("other"), F.col("rows").alias("parts"))
-        .agg(F.max(rank).alias("top"), F.max(F.when(F.col("telling"), rank)).alias("telling_top"))
+        .select("signature", "id", "need", "group", in_row, "own", "size", (place >= F.col("need")).alias("telling"))
     )
     # Of two documents, the one connected with fewer others asks.
-    met = (
-        meeting.where("telling").join(held.where("telling_top is not null"), "signature")
-        .where(rank < F.col("telling_top")).select("id", "other").distinct()
-    )
-    later = (
-        meeting.join(met, "id").join(held, ["signature", "other"]).where(rank < F.col("top"))
-        .groupBy("id", "own", F.col("other").alias("group"), F.col("parts").alias("rows")).agg(enough.alias("enough")).where("enough")
+    telling = meeting.where("telling")
+    held = telling.groupBy("signature", F.col("group").alias("other"), F.col("row").alias("part")).agg(F.max(rank).alias("top"))
+    met = telling.join(held, "signature").where(rank < F.col("top")).select("id", "own", "need", "other", "part").distinct()
+    # All signatures of a document, and of the members of one row of the matrix.
+    asked = meeting.groupBy("id", "need").agg(F.collect_set("signature").alias("asked"))
+    kept = meeting.groupBy(F.col("group").alias("other"), F.col("row").alias("part")).agg(F.collect_set("signature").alias("kept"))
+    later = materialize(
+        met.join(asked, ["id", "need"]).join(kept, ["other", "part"])
+        .where(F.size(F.array_intersect("asked", "kept")) >= F.col("need"))
+        .select(F.col("other").alias("group"), F.col("part").alias("row"), "id", "own").distinct()
     )
-    later = materialize(later.select("group", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "id", "own"))
-    in_row = groups.select("group", F.pmod(F.xxhash64("id"), F.col("rows")).cast("int").alias("row"), "id", "own")
     named = later.select("group", "row").distinct()
-    members = named.join(in_row, ["group", "row"], "left").select(
+    members = named.join(groups.select("group", in_row, "id", "own"), ["group", "row"], "left").select(
         "group", "row", F.coalesce("id", "group").alias("id"), F.coalesce("own", "group").alias("own")
     )
     more = materialize(query_groups(members, later, _texts(known, members, later), width, percent))
