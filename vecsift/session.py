@@ -70,14 +70,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-
-
-
-
-
-
-
-
 def materialize(df):
     """Write a DataFrame to the shared checkpoint folder and cut its lineage.
 
