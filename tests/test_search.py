@@ -216,6 +216,12 @@ def test_probed_scan_prunes_bucket_folders(spark, sf001):
     assert buckets <= {0}
 
 
+def test_mode_filter_reaches_the_scan_of_the_request_log(spark, sf001):
+    reqs = jobs.similar_requests(Workspace(spark, sf001))
+    plan = reqs._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(mode,similar)" in plan[plan.index("PushedFilters") :]
+
+
 def test_index_search_meets_its_error_bounds(spark, sf001):
     exact = {(r["request_id"], r["rank"]): r for r in jobs.exact_similar_pages(spark, sf001).collect()}
     approx = jobs.search_similar_pages(spark, sf001).collect()
