@@ -62,7 +62,7 @@ def test_exact_search_equals_brute_force(spark, built):
     queries = spark.createDataFrame(
         [(i, [float(v) for v in qn[i]], ks[i]) for i in range(len(q))], "qid long, qvec array<float>, k int"
     )
-    got = so.exact_search(queries, source, package.assignment(), package.centroids).collect()
+    got = so.exact_search(queries, source).collect()
     by = {}
     for r in got:
         by.setdefault(r["qid"], []).append((r["rank"], r["page_id"], r["distance"]))
@@ -98,7 +98,7 @@ def test_full_probe_equals_exhaustive_decoded_scan(spark, built):
 def test_knn_graph_excludes_self_and_matches_brute_force(spark, built):
     x, source, package = built
     queries = source.select(F.col("page_id").alias("qid"), F.col("embedding").alias("qvec"), F.lit(5).alias("k"))
-    got = so.exact_search(queries, source, package.assignment(), package.centroids, exclude_self=True).collect()
+    got = so.exact_search(queries, source, exclude_self=True).collect()
     by = {}
     for r in got:
         by.setdefault(r["qid"], []).append((r["rank"], r["page_id"], r["distance"]))
@@ -109,6 +109,17 @@ def test_knn_graph_excludes_self_and_matches_brute_force(spark, built):
         assert np.allclose([d for *_, d in have], [d for _, d in want], atol=1e-6)
 
 
+def test_exact_search_over_many_blocks_equals_one_block(spark, built):
+    _, source, _ = built
+    items = source.select("page_id", F.col("embedding").alias("vec"))
+    queries = source.select(F.col("page_id").alias("qid"), F.col("embedding").alias("qvec"), F.lit(7).alias("k"))
+    one, many = (
+        sorted((r["qid"], r["rank"], round(r["distance"], 9)) for r in knn.exact_top_k(queries, items, block=block).collect())
+        for block in (100_000, 60)
+    )
+    assert one == many
+
+
 def test_threshold_pairs_are_complete(spark, built):
     x, source, package = built
     items = so.clustered_items(source, package.assignment())
