@@ -2,7 +2,7 @@
 
 After Dhillon and Modha (Machine Learning, 2001).  Seeds are the rows with
 the smallest ``md5(key)``, so training is reproducible.  Each Lloyd round is
-one Spark job: the centres travel with the task, every Arrow batch assigns
+one Spark job: the centres travel with the task, every partition assigns
 its rows and sums them per centre as fixed-point integers, and a
 ``Summarizer`` aggregate merges the partial sums.  Fixed-point sums are exact
 and therefore the same under any partitioning.  Only the centres (bounded by
@@ -106,23 +106,22 @@ def train(
         current, current_owners, grouped = centres, owners, group is not None
 
         def partial_sums(batches, current=current, current_owners=current_owners, grouped=grouped):
-            k_total = current.shape[0]
+            # One row per used centre and partition, however many rows the partition has.
+            sums = np.zeros(current.shape)
+            counts = np.zeros(len(current), np.int64)
             for batch in arrays.sub_batches(batches):
                 x = arrays.list_to_matrix(batch.column(column))
                 if x.shape[0] == 0:
                     continue
                 rows_g = batch.column("_g").to_numpy(zero_copy_only=False) if grouped else None
                 cid = assign_to_centres(x, current, current_owners if grouped else None, rows_g)
-                fixed = np.floor(x * FIXED_POINT + 0.5)
-                sums = np.zeros((k_total, x.shape[1]))
-                np.add.at(sums, cid, fixed)
-                counts = np.bincount(cid, minlength=k_total)
-                used = np.nonzero(counts)[0]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used.astype(np.int32)), pa.array(counts[used].astype(np.int64)),
-                     arrays.matrix_to_list(sums[used], pa.float64())],
-                    names=["cid", "n", "s"],
-                )
+                np.add.at(sums, cid, np.floor(x * FIXED_POINT + 0.5))
+                counts += np.bincount(cid, minlength=len(current))
+            used = np.nonzero(counts)[0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int32)), pa.array(counts[used]), arrays.matrix_to_list(sums[used], pa.float64())],
+                names=["cid", "n", "s"],
+            )
 
         merged = (
             source.mapInArrow(partial_sums, "cid int, n long, s array<double>")
