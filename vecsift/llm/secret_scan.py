@@ -34,17 +34,31 @@ class Rule:
     least: int = 1
 
 
+# A private key in text armour: from the BEGIN line to its END line, whatever lies between. Without an END
+# line, the span covers the headers, the runs of key characters and the short last lines that follow. Gaps
+# between runs may hold line breaks, also escaped ones, and marks of quotes, comments or indentation.
+# Repeated groups are possessive, which Java matches without recursion, so a key may have any length.
+_ARMOUR = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"(?:[\s\p{Z}\p{Punct}&&[^-]]|\\[nr]|-(?!----)){0,40}+"
+PRIVATE_KEY = (
+    rf"-----BEGIN {_ARMOUR}(?:"
+    rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_ARMOUR}"
+    rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info): [A-Z0-9,-]++|(?:Version|Comment|Hash|Charset|MessageID): [^\r\n\\]{{0,80}}+))*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:{_GAP}(?=[A-Za-z]*+(?:[0-9+/=]|[\x20\t]*+(?:[\r\n\"'\\]|\z)))[A-Za-z0-9+/=]++){{0,2}}+)"
+)
+
 # Kinds in the order that breaks ties between spans with the same start.
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("keyblock", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("keyblock", PRIVATE_KEY),
     Rule("webtoken", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
 # To be raised with any change of RULES, so that contents are scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 SPANS = "array<struct<start:int,rule:int,end:int>>"
 
