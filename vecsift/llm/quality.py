@@ -2,7 +2,10 @@
 
 A document is compared with its language in two ways: which kinds of
 characters it uses, and how often it uses the language's common words.  Both
-references are counted over the whole corpus, so they follow the data.  The
+references are counted over the whole corpus, so they follow the data.  A
+language with too little text for references of its own is compared with what
+all languages have in common: how often a language uses its most common word,
+its second and so on, and which kinds of characters prose has.  The
 distance is the square root of the Jensen-Shannon divergence in bits, from 0
 (same shares) to 1 (nothing in common).  Running prose stays close to its
 language; symbol noise, shouting, word lists and menus do not.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .columns import bind, whole_text, word_array
+from .columns import bind, join_small, whole_text, word_array
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -33,8 +36,11 @@ TERM_SEPARATOR = r"[^\p{L}\p{N}]+"
 # A common word makes up this share of its language's words at least, so a language has at most 200.
 COMMON_SHARE = 0.005
 
-# A language with less than this share of all words is not judged; at most 1,000 references exist.
-LANGUAGE_SHARE = 0.001
+# A language with fewer terms than this could be mostly one odd document, so it has no references of its own.
+LANGUAGE_TERMS = 10_000
+
+# References of up to this many languages are broadcast, each with at most 200 words.
+BROADCAST_LANGUAGES = 5_000
 
 
 def _kind_counts(text: Column) -> Column:
@@ -105,6 +111,10 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     Counts every word of every document.  A null language is a language of its
     own.  Returns ``ref_lang, kind_shares, common_words, common_shares``; the last
     array has one more entry, the share of all other words.
+
+    A language with fewer than ``LANGUAGE_TERMS`` terms, or without a common word, keeps
+    its words in order of their counts, but with the shares that words of the same rank
+    have over all languages; an empty word fills a missing rank.
     """
     counts = materialize(
         docs.select(
@@ -113,34 +123,58 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         .groupBy("ref_lang", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    word_terms = F.array_remove(F.split(F.lower("word"), TERM_SEPARATOR), "")
     kinds = F.col("kinds")
-    by_kind = (
-        counts.select("ref_lang", "n", _kind_counts(F.col("word")).alias("kinds"))
+    sizes = materialize(
+        counts.select("ref_lang", "n", _kind_counts(F.col("word")).alias("kinds"), F.size(word_terms).alias("n_terms"))
         .groupBy("ref_lang")
-        .agg(*[F.sum(kinds[i] * F.col("n")).alias(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)])
-        .select("ref_lang", _shares(F.array(*[F.col(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)])).alias("kind_shares"))
-    )
-    terms = (
-        counts.select("ref_lang", "n", F.explode(F.array_remove(F.split(F.lower("word"), TERM_SEPARATOR), "")).alias("term"))
-        .groupBy("ref_lang", "term")
-        .agg(F.sum("n").alias("n"))
+        .agg(
+            F.array(*[F.sum(kinds[i] * F.col("n")) for i in range(len(CHARACTER_KINDS) + 1)]).alias("kinds"),
+            F.sum(F.col("n_terms") * F.col("n")).alias("total"),
+        )
     )
-    # One row per language; a single row holds the sum over all.
-    totals = terms.groupBy("ref_lang").agg(F.sum("n").alias("total"))
-    everything = terms.agg(F.sum("n").alias("everything")).first()["everything"] or 0
-    large = F.broadcast(totals.where(F.col("total") >= F.lit(everything * LANGUAGE_SHARE)))
+    terms = counts.select("ref_lang", "n", F.explode(word_terms).alias("term")).groupBy("ref_lang", "term").agg(F.sum("n").alias("n"))
     common = (
-        terms.join(large, "ref_lang")
+        join_small(terms, sizes.select("ref_lang", "total"), "ref_lang")
         .where(F.col("n") >= F.col("total") * COMMON_SHARE)
         .groupBy("ref_lang")
-        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("n") / F.col("total")).alias("share")))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct((F.col("n") / F.col("total")).alias("share"), "term")), asc=False).alias("common"))
     )
-    shares = F.col("common")["share"]
-    return common.join(F.broadcast(by_kind), "ref_lang").select(
+    languages = materialize(sizes.join(common, "ref_lang", "left"))
+    return _with_pooled(languages).select(
         "ref_lang",
         "kind_shares",
-        F.col("common")["term"].alias("common_words"),
-        F.concat(shares, F.array(F.lit(1.0) - F.aggregate(shares, F.lit(0.0), lambda acc, x: acc + x))).alias("common_shares"),
+        "common_words",
+        F.concat("shares", F.array(F.lit(1.0) - F.aggregate("shares", F.lit(0.0), lambda acc, x: acc + x))).alias("common_shares"),
+    )
+
+
+def _with_pooled(languages: DataFrame) -> DataFrame:
+    """``ref_lang, kind_shares, common_words, shares``: a language's own or, if it is too small, those of all languages."""
+    kinds = F.col("kinds")
+    sums = languages.agg(F.sum("total").alias("total"), *[F.sum(kinds[i]).alias(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)]).first()
+    characters = [sums[f"k{i}"] or 0 for i in range(len(CHARACTER_KINDS) + 1)]
+    small, capital, caseless, *others = [F.lit(n / max(1, sum(characters))) for n in characters]
+    # At most 200 ranks, see COMMON_SHARE.
+    ranks = (
+        languages.select("total", F.posexplode("common").alias("rank", "word"))
+        .groupBy("rank")
+        .agg(F.sum(F.col("word")["share"] * F.col("total")).alias("n"))
+        .orderBy("rank")
+        .collect()
+    )
+    shares = [r["n"] / sums["total"] for r in ranks if r["n"] >= COMMON_SHARE * sums["total"]] or [0.0]
+    # A script without capitals has its letters in another kind than the small letters of other scripts.
+    part = F.coalesce(F.try_divide(kinds[2], kinds[0] + kinds[2]), F.lit(0.0))
+    pooled_kinds = F.array((small + caseless) * (1 - part), capital, (small + caseless) * part, *others)
+    words = F.slice(F.coalesce(F.col("common")["term"], F.array().cast("array<string>")), 1, len(shares))
+    large = F.col("total") >= LANGUAGE_TERMS
+    own = large & F.col("common").isNotNull()
+    return languages.select(
+        "ref_lang",
+        F.when(large, _shares(kinds)).otherwise(pooled_kinds).alias("kind_shares"),
+        F.when(own, F.col("common")["term"]).otherwise(F.concat(words, F.array_repeat(F.lit(""), F.lit(len(shares)) - F.size(words)))).alias("common_words"),
+        F.when(own, F.col("common")["share"]).otherwise(F.array(*[F.lit(x) for x in shares])).alias("shares"),
     )
 
 
@@ -159,13 +193,10 @@ def quality_verdicts(
     """Base counts and verdict for every document, one row per input row.
 
     ``kind_distance`` and ``word_distance`` are null where the text is shorter than
-    ``min_characters`` or ``min_terms``, or its language has no reference; a null
-    distance never rejects.  A short text strays from its language by chance, so
+    ``min_characters`` or ``min_terms``; a null distance never rejects.  A short text strays from its language by chance, so
     the word limit is ``max_word_distance + word_noise / sqrt(terms)``.  A null or empty text has zero counts and fails the
     base rule.  Repeated rows each get their own row; other columns are ignored.
     """
-    # At most one row per language with enough text (see LANGUAGE_SHARE), 200 words each.
-    refs = F.broadcast(references)
     words = F.col("words")
     lines = F.col("lines")
     base = docs.select(
@@ -201,7 +232,7 @@ def quality_verdicts(
         return F.concat(each, F.array((F.size(places) - F.size(found)).cast("long")))
 
     places = F.transform("terms", lambda t: F.array_position(F.col("common_words"), t))
-    judged = measured.join(refs, "ref_lang", "left").select(
+    judged = join_small(measured, references, "ref_lang", "left", BROADCAST_LANGUAGES).select(
         key,
         "n_words",
         word_chars.alias("word_chars"),
