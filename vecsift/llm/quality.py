@@ -18,6 +18,7 @@ and weighted with their counts.
 from __future__ import annotations
 
 from functools import reduce
+from math import log, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,17 +186,19 @@ def quality_verdicts(
     text: str = "text",
     lang: str = "lang",
     max_kind_distance: float = 0.3,
-    max_word_distance: float = 0.14,
-    word_noise: float = 2.0,
+    max_word_distance: float = 0.1,
+    chance_deviations: float = 3.0,
     min_characters: int = 200,
     min_terms: int = 50,
 ) -> DataFrame:
     """Base counts and verdict for every document, one row per input row.
 
     ``kind_distance`` and ``word_distance`` are null where the text is shorter than
-    ``min_characters`` or ``min_terms``; a null distance never rejects.  A short text strays from its language by chance, so
-    the word limit is ``max_word_distance + word_noise / sqrt(terms)``.  A null or empty text has zero counts and fails the
-    base rule.  Repeated rows each get their own row; other columns are ignored.
+    ``min_characters`` or ``min_terms``; a null distance never rejects.  A text strays from its language by chance, the more the shorter it is: with
+    ``k`` common words, the squared distance of ``n`` random terms is about a chi-squared
+    number with ``k`` degrees of freedom, divided by ``8 n ln 2``.  The squared word limit is
+    ``max_word_distance`` squared plus that number's mean and ``chance_deviations`` standard
+    deviations.  A null or empty text has zero counts and fails the base rule.  Repeated rows each get their own row; other columns are ignored.
     """
     words = F.col("words")
     lines = F.col("lines")
@@ -244,15 +247,16 @@ def quality_verdicts(
             _divergence(_shares(F.col("kinds")), F.col("kind_shares")),
         ).alias("kind_distance"),
         F.size("terms").alias("n_terms"),
+        (F.size("common_shares") - 1).alias("n_common"),
         F.when(
             F.col("common_shares").isNotNull() & (F.size("terms") >= min_terms),
             _divergence(_shares(bind(places, term_counts)), F.col("common_shares")),
         ).alias("word_distance"),
     )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    close = (F.coalesce("kind_distance", F.lit(0.0)) <= max_kind_distance) & (
-        F.coalesce("word_distance", F.lit(0.0))
-        <= max_word_distance + word_noise / F.sqrt(F.greatest(F.col("n_terms"), F.lit(1)))
+    chance = (F.col("n_common") + chance_deviations * sqrt(2) * F.sqrt("n_common")) / (8 * log(2) * F.greatest("n_terms", F.lit(1)))
+    close = (F.coalesce("kind_distance", F.lit(0.0)) <= max_kind_distance) & F.coalesce(
+        F.pow("word_distance", F.lit(2)) <= max_word_distance**2 + chance, F.lit(True)
     )
     return judged.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
