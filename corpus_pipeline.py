@@ -33,11 +33,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts.
 
-    Documents without an id stay; rows that repeat an id share its fate.
+    Every row is a document of its own, also if it repeats an id or has none; a row
+    without an id stays only if its whole group has none.
     """
-    links = shingle_join.link_documents(docs.select("doc_id", "text"))
-    repeated = materialize(links.where("doc_id != component_id").select("doc_id").distinct())
-    return join_small(docs, repeated, "doc_id", "left_anti").select(*docs.columns)
+    # Stored, as the row numbers would differ if they were computed again.
+    path = fresh_folder(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    links = shingle_join.link_documents(numbered.select("_row", "text"), key="_row")
+    followers = materialize(links.where("_row != component_id").select("_row", "component_id"))
+    heads = followers.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    members = materialize(followers.unionByName(heads))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = (
+        join_small(numbered.select("_row", "doc_id"), members, "_row")
+        .groupBy("component_id")
+        .agg(F.min(order)["_row"].alias("_row"))
+    )
+    repeated = materialize(members.join(kept, "_row", "left_anti").select("_row"))
+    return join_small(numbered, repeated, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
