@@ -27,8 +27,8 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # For terms: every ASCII byte that is neither a letter nor a digit separates.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER_ASCII = np.arange(256, dtype=np.uint8)
+LOWER_ASCII[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -94,7 +94,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = W
     closes = inside[1:-1] & ~inside[2:]
     closes[offsets[1:][filled] - 1] = inside[1:-1][offsets[1:][filled] - 1]
     starts = np.flatnonzero(opens)
-    return hash_ranges(_LOWER[data], starts, np.flatnonzero(closes) + 1), np.searchsorted(starts, offsets)
+    return hash_ranges(LOWER_ASCII[data], starts, np.flatnonzero(closes) + 1), np.searchsorted(starts, offsets)
 
 
 def space_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
