@@ -138,7 +138,7 @@ def _backward_through_time(w: Weights, kept: list, into: np.ndarray, grads: Weig
 
 
 def train(
-    texts: list[bytes], labels: list[str], size: int = 8, epochs: int = 6, batch: int = 256, rate: float = 0.02, seed: int = 7
+    texts: list[bytes], labels: list[str], size: int = 8, steps: int = 280, batch: int = 256, rate: float = 0.02, seed: int = 7
 ) -> LanguageModel:
     """Fit the network on labelled windows of at most WINDOW bytes each."""
     languages = tuple(sorted(set(labels)))
@@ -157,16 +157,18 @@ def train(
         row[: min(len(text), WINDOW)] = np.frombuffer(text[:WINDOW], np.uint8)
     wanted = np.searchsorted(languages, labels)
     moments: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    # A small sample is passed over more often, so that the number of steps stays.
+    epochs = -(-steps // -(-len(texts) // batch))
     step, total = 0, epochs * -(-len(texts) // batch)
     for _ in range(epochs):
         order = random.permutation(len(texts))
         for first in range(0, len(order), batch):
             rows = order[first : first + batch]
-            steps = np.ascontiguousarray(filled[rows].T)
+            codes = np.ascontiguousarray(filled[rows].T)
             kept: dict[str, list] = {"forward": [], "backward": []}
             states = {
-                "forward": np.stack(list(_run(model.forward, steps, kept["forward"]))),
-                "backward": np.stack(list(_run(model.backward, steps[::-1], kept["backward"]))),
+                "forward": np.stack(list(_run(model.forward, codes, kept["forward"]))),
+                "backward": np.stack(list(_run(model.backward, codes[::-1], kept["backward"]))),
             }
             scores = (
                 model.forward["out"] @ states["forward"]
@@ -198,7 +200,7 @@ def train(
 def sample_windows(docs: DataFrame, text: str, lang: str, order: str, per_language: int) -> tuple[list[bytes], list[str]]:
     """At most about ``per_language`` windows of each language, spread evenly over its documents.
 
-    Documents are drawn by the hash of ``order``, each gives one window from a
+    Documents are drawn by the hash of ``order`` and their text, each gives one window from a
     place drawn the same way, so the sample is the same on every run and does not
     grow with the table.
     """
@@ -208,7 +210,7 @@ def sample_windows(docs: DataFrame, text: str, lang: str, order: str, per_langua
         return [], []
     scale = 1 << 30
     shares = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, min(scale, per_language * scale // n))])
-    draw = F.xxhash64(F.col(order), F.lit("window"))
+    draw = F.xxhash64(F.col(order), F.col(text), F.lit("window"))
     place = F.pmod(F.shiftright(draw, 31), F.greatest(F.length(text) - WINDOW // 2, F.lit(1))).cast("int") + 1
     rows = (
         labelled.where(F.pmod(draw, F.lit(scale)) < F.element_at(shares, F.col(lang)))

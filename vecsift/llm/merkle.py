@@ -109,6 +109,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str], rows_per_bucket: in
     the order of ``columns``.  Keys are cut into buckets by quantiles and ordered within them; the
     first row of each bucket also visits the bucket before.
     """
+    # Doubles choose the buckets' borders only; large ids that round to the same double are told apart within.
     order = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
     total = rows.select(key).count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
@@ -125,17 +126,17 @@ def with_next(rows: DataFrame, key: str, columns: list[str], rows_per_bucket: in
         return Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(df)
 
     placed = cut(rows.withColumn("_order", order))
-    tops = cut(rows.select(order.alias("_order"))).groupBy("_bucket").agg(F.max("_order").alias("top")).collect()
-    tops = sorted((r["_bucket"], r["top"]) for r in tops)
+    tops = cut(rows.select(F.col(key).alias("_top"), order.alias("_order"))).groupBy("_bucket").agg(F.max("_top").alias("top")).collect()
+    tops = sorted(((r["_bucket"], r["top"]) for r in tops), key=lambda top: top[0])
     # One row per bucket: the bucket above it, or the lowest for the highest.
     hosts = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
-    guests = rows.sparkSession.createDataFrame(hosts, "_order double, _host double")
-    visiting = placed.join(F.broadcast(guests), "_order", "left")
+    guests = rows.sparkSession.createDataFrame(hosts, rows.select(F.col(key).alias("_top")).schema.add("_host", "double"))
+    visiting = placed.join(F.broadcast(guests), placed[key].eqNullSafe(guests["_top"]), "left").drop("_top")
     both = F.array(
         F.struct(F.col("_bucket").alias("bucket"), F.lit(0).alias("guest")), F.struct(F.col("_host").alias("bucket"), F.lit(1).alias("guest"))
     )
     spread = visiting.withColumn("_place", F.explode(F.when(F.col("_host").isNull(), F.slice(both, 1, 1)).otherwise(both)))
-    within = Window.partitionBy("_place.bucket").orderBy("_place.guest", F.col("_order").desc(), *columns)
+    within = Window.partitionBy("_place.bucket").orderBy("_place.guest", F.col(key).desc_nulls_last(), *columns)
     return (
         spread.withColumn("next", F.lead(F.struct(*columns)).over(within))
         .where(F.col("_place.guest") == 0)

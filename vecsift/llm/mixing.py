@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .columns import join_small, word_count
+from .columns import join_small, unused_name, word_count
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 1 << 22
@@ -74,15 +74,15 @@ def apportion(units: DataFrame, group: list[str], unit: str, weight: str, seats:
 
 def mix(
     docs: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size", seed: int = 1,
-    block: int = BLOCK_WORDS, shard: int = SHARD_WORDS,
+    block: int = BLOCK_WORDS, shard: int = SHARD_WORDS, into: str = "mix",
 ) -> DataFrame:
-    """All rows, with ``source_size, target, taken`` of each in a struct column ``mix``.
+    """All rows, with ``source_size, target, taken`` of each in a struct column ``into``.
 
     ``taken`` is how much of the document's ``size`` the mix takes, repeats counted: never
     more than twice.  A null size counts as 0; null sources form one source.  Rows that
-    repeat a key are documents of their own.  An existing column ``mix`` is replaced.
+    repeat a key are documents of their own.  An existing column ``into`` is replaced.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "mix"]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != into]
     rows = docs.select(
         F.struct(*kept).alias("row"),
         F.col(source).alias("source"),
@@ -122,19 +122,19 @@ def mix(
         .withColumn("first", F.pmod(F.xxhash64("name", "shard", F.lit(seed)), F.greatest(ring, F.lit(1))))
     )
     taken = F.col("whole") * F.col("size") + overlap(F.lit(0)) + overlap(ring)
-    return laid.select("row.*", F.struct("source_size", "target", taken.cast("long").alias("taken")).alias("mix"))
+    return laid.select("row.*", F.struct("source_size", "target", taken.cast("long").alias("taken")).alias(into))
 
 
-def repeat_as_mixed(mixed: DataFrame, size: str = "size") -> DataFrame:
-    """Each row as often as the mix takes it, to the nearest whole number; ``mix`` is dropped.
+def repeat_as_mixed(mixed: DataFrame, size: str = "size", mix: str = "mix") -> DataFrame:
+    """Each row as often as column ``mix`` says, to the nearest whole number; that column is dropped.
 
     A document taken by less than half is left out; one without words stays once.
     """
     times = F.when(F.coalesce(F.col(size), F.lit(0)) == 0, F.lit(1)).otherwise(
-        F.round(F.col("mix")["taken"] / F.greatest(F.col(size), F.lit(1)))
+        F.round(F.col(mix)["taken"] / F.greatest(F.col(size), F.lit(1)))
     )
     copies = F.explode(F.when(times > 0, F.sequence(F.lit(1), times.cast("int"))).otherwise(F.array().cast("array<int>")))
-    return mixed.withColumn("_copy", copies).drop("_copy", "mix")
+    return mixed.select(*[F.col(f"`{c}`") for c in mixed.columns if c != mix], copies.alias(unused_name(mixed, "copy"))).drop(unused_name(mixed, "copy"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,7 +123,9 @@ class PieceEncoder:
         # In a text that the map leaves alone, each space mark stands for one byte.
         self._plain_widths = self.widths - np.array([2 * p.piece.count(SPACE) for p in proto.pieces])
         n = self.normaliser
-        self._plain = not n.characters and n.add_prefix and n.mark_spaces and not n.collapse_spaces
+        # The short way cuts texts at space marks, so no piece may hold one behind another character.
+        inner = any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
+        self._plain = not (n.characters or inner or n.collapse_spaces) and n.add_prefix and n.mark_spaces
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the byte offsets between them: piece ``i`` is ``text[b[i]:b[i+1]]``."""
@@ -156,6 +158,17 @@ class PieceEncoder:
         return ids, id_bounds, np.maximum(edges, 0).astype(np.int32), edge_bounds
 
 
+    def marked(self, ids: np.ndarray, bounds: np.ndarray, edges: np.ndarray, edge_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same rows with begin and end marks, which cover no bytes."""
+        around = lambda b: np.stack([b[:-1], b[1:]], axis=1).ravel()
+        marks = np.tile([self.library.bos_id(), self.library.eos_id()], len(bounds) - 1)
+        outer = around(edge_bounds) - np.tile([0, 1], len(bounds) - 1)
+        grown = 2 * np.arange(len(bounds))
+        return (
+            np.insert(ids, around(bounds), marks), bounds + grown, np.insert(edges, around(edge_bounds), edges[outer]), edge_bounds + grown
+        )
+
+
 def _joined(parts: list[np.ndarray], kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, kind), *parts]), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
@@ -164,10 +177,10 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", marks: bool = False) -> DataFrame:
     """``key, ids, edges`` for every row, from its whole text.
 
-    ``ids`` holds the pieces without begin and end marks; ``edges`` has one entry
+    ``ids`` holds the pieces, with ``marks`` between the begin and end ids; ``edges`` has one entry
     more: piece ``i`` covers bytes ``edges[i]`` to ``edges[i + 1]`` of the UTF-8 text.  A null
     text is read as empty and has no pieces.  Repeated rows each get their own row.
     """
@@ -179,7 +192,8 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
         encoder = PieceEncoder(sent.value)
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
-                ids, id_bounds, edges, edge_bounds = encoder.encode_block(data, offsets)
+                found = encoder.encode_block(data, offsets)
+                ids, id_bounds, edges, edge_bounds = encoder.marked(*found) if marks else found
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:end], _lists(ids, id_bounds), _lists(edges, edge_bounds)], [key, "ids", "edges"]
                 )
@@ -187,34 +201,31 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     return docs.select(F.col(key).alias(key), whole_text(F.col(text)).alias("text")).mapInArrow(encode, schema)
 
 
-def decode_pieces(encoded: DataFrame, model: bytes, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``key, n_tokens, ids_sha256, decoded``: back to text, begin and end marks added before.
+def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
+    """All rows and columns, with ``n_tokens, ids_sha256, decoded`` from the list column ``ids``.
 
-    ``n_tokens`` and ``ids_sha256`` (over little-endian 32-bit ids) include the two marks.  A null
-    list is read as empty.
+    ``ids_sha256`` covers the ids as little-endian 32-bit numbers.  A null list is read as empty.
+    Existing columns with these names are replaced.
     """
     sent = encoded.sparkSession.sparkContext.broadcast(model)
-    schema = (
-        encoded.select(F.col(key).alias(key)).schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded", "string")
-    )
+    kept = [c for c in encoded.columns if c not in ("n_tokens", "ids_sha256", "decoded")]
+    columns = encoded.select(*[F.col(f"`{c}`") for c in kept])
+    schema = T.StructType(columns.schema.fields.copy()).add("n_tokens", "long").add("ids_sha256", "string").add("decoded", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
-        begin, end = np.array([library.bos_id()], "<u4").tobytes(), np.array([library.eos_id()], "<u4").tobytes()
         for batch in batches:
-            column = batch.column(1)
+            column = batch.column(kept.index(ids)).fill_null([])
             flat = column.values.to_numpy(zero_copy_only=False).astype("<u4")
             bounds = column.offsets.to_numpy().tolist()
             runs = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            texts = [library.decode([library.bos_id(), *run.tolist(), library.eos_id()]) for run in runs]
-            digests = [hashlib.sha256(begin + run.tobytes() + end).hexdigest() for run in runs]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(r) + 2 for r in runs], pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
-                [key, "n_tokens", "ids_sha256", "decoded"],
-            )
+            found = [
+                pa.array([len(r) for r in runs], pa.int64()), pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in runs], pa.string()),
+                pa.array([library.decode(r.tolist()) for r in runs], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*kept, "n_tokens", "ids_sha256", "decoded"])
 
-    whole = F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids")
-    return encoded.select(F.col(key).alias(key), whole).mapInArrow(decode, schema)
+    return columns.mapInArrow(decode, schema)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -224,9 +235,10 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """Token count and digests of the ids and the decoded text of every document."""
-    return decode_pieces(encode_texts(docs, model), model).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    """Token count and digests of the ids, the decoded text and the pieces' byte edges of every document."""
+    return decode_pieces(encode_texts(docs, model, marks=True), model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join("edges", ","), 256).alias("edges_sha256"),
     )
 
 

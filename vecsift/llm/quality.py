@@ -37,7 +37,8 @@ TERM_SEPARATOR = r"[^\p{L}\p{N}]+"
 # A common word makes up this share of its language's words at least, so a language has at most 200.
 COMMON_SHARE = 0.005
 
-# A language with fewer terms than this could be mostly one odd document, so it has no references of its own.
+# A language's references are its own by ``terms / (terms + LANGUAGE_TERMS)`` and those of all languages by the
+# rest, since a small language could be mostly one odd document.
 LANGUAGE_TERMS = 10_000
 
 # References of up to this many languages are broadcast, each with at most 200 words.
@@ -113,9 +114,9 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     own.  Returns ``ref_lang, kind_shares, common_words, common_shares``; the last
     array has one more entry, the share of all other words.
 
-    A language with fewer than ``LANGUAGE_TERMS`` terms, or without a common word, keeps
-    its words in order of their counts, but with the shares that words of the same rank
-    have over all languages; an empty word fills a missing rank.
+    The fewer terms a language has, the closer its shares are to those of all languages (see
+    ``LANGUAGE_TERMS``): for a common word, the share that words of its rank have over all
+    languages.  An empty word fills a missing rank.
     """
     counts = materialize(
         docs.select(
@@ -151,7 +152,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
 
 
 def _with_pooled(languages: DataFrame) -> DataFrame:
-    """``ref_lang, kind_shares, common_words, shares``: a language's own or, if it is too small, those of all languages."""
+    """``ref_lang, kind_shares, common_words, shares``: a language's own, blended with those of all languages."""
     kinds = F.col("kinds")
     sums = languages.agg(F.sum("total").alias("total"), *[F.sum(kinds[i]).alias(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)]).first()
     characters = [sums[f"k{i}"] or 0 for i in range(len(CHARACTER_KINDS) + 1)]
@@ -168,14 +169,19 @@ def _with_pooled(languages: DataFrame) -> DataFrame:
     # A script without capitals has its letters in another kind than the small letters of other scripts.
     part = F.coalesce(F.try_divide(kinds[2], kinds[0] + kinds[2]), F.lit(0.0))
     pooled_kinds = F.array((small + caseless) * (1 - part), capital, (small + caseless) * part, *others)
-    words = F.slice(F.coalesce(F.col("common")["term"], F.array().cast("array<string>")), 1, len(shares))
-    large = F.col("total") >= LANGUAGE_TERMS
-    own = large & F.col("common").isNotNull()
-    return languages.select(
-        "ref_lang",
-        F.when(large, _shares(kinds)).otherwise(pooled_kinds).alias("kind_shares"),
-        F.when(own, F.col("common")["term"]).otherwise(F.concat(words, F.array_repeat(F.lit(""), F.lit(len(shares)) - F.size(words)))).alias("common_words"),
-        F.when(own, F.col("common")["share"]).otherwise(F.array(*[F.lit(x) for x in shares])).alias("shares"),
+    own = F.coalesce(F.col("total"), F.lit(0)) / (F.coalesce(F.col("total"), F.lit(0)) + LANGUAGE_TERMS)
+    common = F.coalesce("common", F.array().cast("array<struct<share:double,term:string>>"))
+    pooled = F.array(*[F.lit(x) for x in shares])
+    ranked = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(common), F.lit(len(shares))) - 1),
+        lambda i: F.struct(
+            F.coalesce(F.get(common, i)["term"], F.lit("")).alias("term"),
+            (F.coalesce(F.get(common, i)["share"], F.lit(0.0)) * own + F.coalesce(F.get(pooled, i), F.lit(0.0)) * (1 - own)).alias("share"),
+        ),
+    )
+    blended = F.zip_with(_shares(kinds), pooled_kinds, lambda x, y: F.coalesce(x, y) * own + y * (1 - own))
+    return languages.select("ref_lang", F.coalesce(blended, pooled_kinds).alias("kind_shares"), ranked.alias("ranked")).select(
+        "ref_lang", "kind_shares", F.col("ranked")["term"].alias("common_words"), F.col("ranked")["share"].alias("shares")
     )
 
 

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_folder
+from ..session import fresh_folder, materialize
 from ..sources import files
 from ..sources.tables import read_table
-from .columns import bind, whole_text
+from .columns import BROADCAST_ROWS, bind, whole_text
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ _GAP = r"(?:[\s\p{Z}\p{Punct}&&[^-]]|\\[nr]|-(?!----)){0,40}+"
 PRIVATE_KEY = (
     rf"-----BEGIN {_ARMOUR}(?:"
     rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_ARMOUR}"
-    rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info): [A-Z0-9,-]++|(?:Version|Comment|Hash|Charset|MessageID): [^\r\n\\]{{0,80}}+))*+"
+    rf"|(?:{_GAP}(?:(?:Proc-Type|DEK-Info): [A-Z0-9,-]++|(?:Version|Comment|Hash|Charset|MessageID): [^\r\n\\]*+))*+"
     rf"(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
     rf"(?:{_GAP}(?=[A-Za-z]*+(?:[0-9+/=]|[\x20\t]*+(?:[\r\n\"'\\]|\z)))[A-Za-z0-9+/=]++){{0,2}}+)"
 )
@@ -58,7 +58,10 @@ RULES = (
 )
 
 # To be raised with any change of RULES, so that contents are scanned again.
-RULE_VERSION = 2
+RULE_VERSION = 3
+
+# Tasks over which the copies of one text are spread.
+SALTS = 32
 
 SPANS = "array<struct<start:int,rule:int,end:int>>"
 
@@ -114,18 +117,25 @@ def scan_secrets(docs: DataFrame, ledger: str, text: str = "text", into: str = "
     """All rows and columns, with the spans of the whole text in column ``into``.
 
     A null text is read as empty and has no spans.  Repeated rows are scanned once
-    and each get their own row.  An existing column ``into`` is replaced.  Only blobs with
-    findings take part in the join, so common clean contents, such as the empty
-    text, gather nowhere.
+    and each get their own row.  An existing column ``into`` is replaced.  Blobs with findings
+    are sent to all documents if they are few; else copies of one text are spread over
+    ``SALTS`` tasks.
     """
     scan_blobs(docs, ledger, text)
-    hits = read_findings(docs.sparkSession, ledger).where(F.size("spans") > 0).select(
+    hits = materialize(read_findings(docs.sparkSession, ledger).where(F.size("spans") > 0).select(
         F.col("blob").alias("_blob"), F.col("spans").alias("_spans")
-    )
+    ))
+    addressed = docs.withColumn("_blob", F.sha2(whole_text(F.col(text)), 256))
+    on = ["_blob"]
+    if hits.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("_spans")), F.lit(0))).first()[0] <= BROADCAST_ROWS:
+        hits = F.broadcast(hits)
+    else:
+        addressed = addressed.withColumn("_salt", F.monotonically_increasing_id() % SALTS)
+        hits = hits.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        on.append("_salt")
     kept = [F.col(f"`{c}`") for c in docs.columns if c != into]
     return (
-        docs.withColumn("_blob", F.sha2(whole_text(F.col(text)), 256))
-        .join(hits, "_blob", "left")
+        addressed.join(hits, on, "left")
         .select(*kept, F.coalesce("_spans", F.array().cast(SPANS)).alias(into))
     )
 

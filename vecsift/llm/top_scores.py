@@ -27,6 +27,8 @@ from ..sources.tables import read_table
 QUERY_BLOCK = 1 << 14
 LEAST_ITEM_BLOCK, MOST_ITEM_BLOCK = 1 << 12, 1 << 16
 
+MOST_PARTITIONS = 10_000
+
 # Queries and candidates whose bounds are held at once (8 MB for each matrix).
 QUERIES_AT_ONCE, ITEMS_AT_ONCE = 256, 4096
 
@@ -162,9 +164,11 @@ def top_scores(
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
 
     blocks = ["_queries", "_items"]
+    # A number of its own, since small partitions would be merged though each takes long.
+    partitions = min(2 * query_blocks * item_blocks, MOST_PARTITIONS)
     hits = (
-        dealt(asked, "_queries", query_blocks, "_items", item_blocks).groupBy(*blocks)
-        .cogroup(dealt(offered, "_items", item_blocks, "_queries", query_blocks).groupBy(*blocks))
+        dealt(asked, "_queries", query_blocks, "_items", item_blocks).repartition(partitions, *blocks).groupBy(*blocks)
+        .cogroup(dealt(offered, "_items", item_blocks, "_queries", query_blocks).repartition(partitions, *blocks).groupBy(*blocks))
         .applyInArrow(search, SCORES)
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

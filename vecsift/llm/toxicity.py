@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .columns import whole_text
-from .words import NOT_ALPHANUMERIC, distinct_per_row, hash_words, text_blocks
+from .words import NOT_ALPHANUMERIC, distinct_per_row, hash_words, mix, text_blocks
 
 SLOT_BITS = 18
 
 # A slot is learned if its link with the label is this strong (log-likelihood ratio; 20 is a chance
-# of about one in 100,000) or if it is common enough to matter in a pair. Others keep weight 0.
+# of about one in 100,000), if it is common enough to matter in a pair, or if one of its pairs has a link so strong
+# that chance hardly gives it to any of a hundred million pairs. Others keep weight 0.
 MIN_EVIDENCE = 20.0
 COMMON_SHARE = 0.05
+PAIR_EVIDENCE = 45.0
+
+# Pairs are counted by their hash.
+PAIR_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -60,37 +65,76 @@ def term_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct_per_row((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), bounds)
 
 
-def _informative(slots: np.ndarray, positive: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which slots are worth learning, from the documents that hold them."""
-    documents = np.bincount(slots, minlength=1 << SLOT_BITS).astype(float)
-    toxic = np.bincount(slots, positive, 1 << SLOT_BITS)
-    share = wanted.mean()
+def _evidence(documents: np.ndarray, toxic: np.ndarray, n: int, n_toxic: float) -> np.ndarray:
+    """Log-likelihood ratio of the link between the label and being among ``documents``, of which ``toxic`` have label 1."""
+    share = n_toxic / n
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
 
-    evidence = np.zeros(1 << SLOT_BITS)
-    for total, hits in ((documents, toxic), (len(wanted) - documents, wanted.sum() - toxic)):
+    evidence = np.zeros(len(documents))
+    for total, hits in ((documents, toxic), (n - documents, n_toxic - toxic)):
         evidence += 2 * (part(hits, total * share) + part(total - hits, total * (1 - share)))
-    return (documents > 0) & ((evidence >= MIN_EVIDENCE) | (documents >= COMMON_SHARE * len(wanted)))
+    return evidence
+
+
+def _telling_pairs(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, open_: np.ndarray) -> np.ndarray:
+    """Which of the slots ``open_`` form a pair that is strongly linked with the label."""
+
+    def hashed(row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = slots[bounds[row] : bounds[row + 1]]
+        own = own[open_[own]]
+        first, second = np.triu_indices(len(own), 1)
+        first, second = own[first], own[second]
+        return first, second, (mix((first << SLOT_BITS | second).astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+    counts = np.zeros((2, 1 << PAIR_BITS), np.int32)
+    for row, label in enumerate(wanted.astype(int)):
+        np.add.at(counts[label], hashed(row)[2], 1)
+    telling = np.flatnonzero(counts[1] >= 5)
+    evidence = _evidence(counts[:, telling].sum(axis=0).astype(float), counts[1, telling].astype(float), len(wanted), wanted.sum())
+    strong = np.zeros(1 << PAIR_BITS, bool)
+    strong[telling[evidence >= PAIR_EVIDENCE]] = True
+    found = np.zeros(1 << SLOT_BITS, bool)
+    for row in np.flatnonzero(wanted) if strong.any() else ():
+        first, second, code = hashed(row)
+        found[first[strong[code]]] = found[second[strong[code]]] = True
+    return found
+
+
+def _informative(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which slots are worth learning, from the documents that hold them."""
+    toxic_rows = np.repeat(wanted, np.diff(bounds))
+    documents = np.bincount(slots, minlength=1 << SLOT_BITS).astype(float)
+    toxic = np.bincount(slots, toxic_rows, 1 << SLOT_BITS)
+    usual = (_evidence(documents, toxic, len(wanted), wanted.sum()) >= MIN_EVIDENCE) | (documents >= COMMON_SHARE * len(wanted))
+    # A pair cannot tell more than if it were in all toxic documents of its rarer slot and in no other.
+    possible = _evidence(toxic, toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE
+    return (documents > 0) & (usual | _telling_pairs(slots, bounds, wanted, possible & ~usual))
+
+
+def train(texts: list[str], labels: list[int], **options) -> FactorizationMachine:
+    """Fit on whole texts with labels 0 and 1; without both labels the score is their share."""
+    blocks = [term_slots(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()))]
+    return fit([slots[a:b] for slots, bounds in blocks for a, b in zip(bounds[:-1], bounds[1:])], labels, **options)
 
 
-def train(
-    texts: list[str], labels: list[int], size: int = 8, steps: int = 600, batch: int = 256, rate: float = 0.4,
+def fit(
+    documents: list[np.ndarray], labels: list[int], size: int = 8, steps: int = 600, batch: int = 256, rate: float = 0.4,
     decay: float = 1e-5, seed: int = 11,
 ) -> FactorizationMachine:
-    """Fit on whole texts with labels 0 and 1; without both labels the score is their share."""
+    """Fit on each document's sorted distinct slots."""
     wanted = np.array(labels, np.float64)
     share = float(np.clip(wanted.mean(), 1e-3, 1 - 1e-3)) if len(wanted) else 0.001
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(1 << SLOT_BITS), np.zeros((1 << SLOT_BITS, size)))
     if len(set(labels)) < 2:
         return model
     random = np.random.default_rng(seed)
-    blocks = [term_slots(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()))]
-    slots = np.concatenate([s for s, _ in blocks])
-    lengths = np.concatenate([np.diff(b) for _, b in blocks])
+    slots = np.concatenate(documents).astype(np.int64)
+    lengths = np.array([len(own) for own in documents])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    usual = _informative(slots, wanted[rows], wanted)
+    usual = _informative(slots, bounds, wanted)
     rows = rows[usual[slots]]
     slots = slots[usual[slots]]
     bounds = np.searchsorted(rows, np.arange(len(lengths) + 1))
@@ -120,10 +164,10 @@ def train(
     return FactorizationMachine(float(bias), model.weights.astype(np.float32), model.factors.astype(np.float32))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int) -> tuple[list[str], list[int]]:
-    """At most about ``per_label`` whole documents of each label, drawn by the hash of their key.
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int) -> tuple[list[np.ndarray], list[int]]:
+    """The slots of at most about ``per_label`` whole documents of each label, drawn by the hash of their key.
 
-    Rows without a key, text or label are passed over; a key labelled both ways
+    Texts become slots where they lie; only these are collected.  Rows without a key, text or label are passed over; a key labelled both ways
     counts as toxic.
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("k")).agg(F.max(label).cast("int").alias("y"))
@@ -133,15 +177,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     limits = [min(scale, per_label * scale // max(1, counts.get(y, 0))) for y in (0, 1)]
     # Bounded by 2 * per_label rows on average.
     drawn = F.broadcast(marks.where(draw < F.when(F.col("y") == 1, limits[1]).otherwise(limits[0])))
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch.column(1)):
+                found, bounds = term_slots(data, offsets)
+                packed = [found[a:b].astype("<i4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(packed, pa.binary())], ["y", "slots"])
+
     rows = (
         docs.where(F.col(text).isNotNull())
         .select(F.col(key).alias("k"), F.col(text).alias("t"))
         .join(drawn, "k")
-        .select("k", "t", "y")
+        .select("y", "t")
+        .mapInArrow(slots, "y int, slots binary")
         .collect()
     )
-    rows = sorted(rows)
-    return [r["t"] for r in rows], [r["y"] for r in rows]
+    rows = sorted((r["y"], bytes(r["slots"])) for r in rows)
+    return [np.frombuffer(own, "<i4") for _, own in rows], [y for y, _ in rows]
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -171,7 +224,7 @@ def _held_out():
 
 def train_on_tables(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> FactorizationMachine:
     """Learn ``labels.toxic`` from all labelled documents but those held out (``crc32(doc_id) mod 5 = 0``)."""
-    return train(*labelled_sample(docs.where(~_held_out()), labels.where(~_held_out()), "doc_id", "text", "toxic", per_label))
+    return fit(*labelled_sample(docs.where(~_held_out()), labels.where(~_held_out()), "doc_id", "text", "toxic", per_label))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

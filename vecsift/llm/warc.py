@@ -145,16 +145,31 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", url: str = "url", html
     return join_small(rows, materialize(shared), "payload_digest", "left").select("page_id", "url", "payload", "payload_digest", other.alias("refers_to"))
 
 
+def sample_records(pages: DataFrame, total: int, key: str = "page_id", url: str = "url", html: str = "html") -> list[bytes]:
+    """The beginnings of about SAMPLE_PAGES records as they are archived, headers included.
+
+    Pages are drawn by a threshold on their hash, so the sample is the same on every run and does not grow
+    with the table or the number of tasks.  It only affects how well records compress.
+    """
+    payload = F.coalesce(F.col(html), F.lit(""))
+    scale = 1 << 30
+    draw = F.pmod(F.xxhash64(F.col(key), F.col(url)), F.lit(scale))
+    drawn = pages.where(draw < min(scale, SAMPLE_PAGES * scale // max(1, total))).select(
+        F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"), F.substring(payload, 1, SAMPLE_BYTES).alias("start"),
+        F.octet_length(payload).alias("length"), F.sha2(payload, 256).alias("digest"),
+    )
+    # Rows that repeat an id and address share its hash, hence the limit.
+    rows = drawn.limit(2 * SAMPLE_PAGES).collect()
+    return [record_bytes(r["page_id"], r["url"], r["start"].encode(), r["length"], r["digest"], None)[:SAMPLE_BYTES] for r in rows]
+
+
 def write_archives(
     pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html", archive_bytes: int = ARCHIVE_BYTES
 ) -> None:
     """Write every page as a record of an archive in ``folder``, which must not exist."""
     payload = F.coalesce(F.col(html), F.lit(""))
-    drawn = pages.select(F.xxhash64(F.col(key)).alias("draw"), F.substring(payload, 1, SAMPLE_BYTES).alias("sample"))
-    # A bounded sample, the same on every run; it only affects how well records compress.
-    samples = [r["sample"].encode() for r in drawn.orderBy("draw", "sample").limit(SAMPLE_PAGES).collect()]
-    sent = pages.sparkSession.sparkContext.broadcast(build_dictionary(samples))
-    total = pages.agg(F.sum(F.octet_length(payload)).alias("n")).first()["n"] or 0
+    total = pages.agg(F.sum(F.octet_length(payload)).alias("bytes"), F.count(F.lit(1)).alias("pages")).first()
+    sent = pages.sparkSession.sparkContext.broadcast(build_dictionary(sample_records(pages, total["pages"], key, url, html)))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dictionary = sent.value
@@ -169,7 +184,7 @@ def write_archives(
                 opening = b""
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
-    spread = mark_revisits(pages, key, url, html).repartition(-(-total // archive_bytes) or 1)
+    spread = mark_revisits(pages, key, url, html).repartition(-(-(total["bytes"] or 0) // archive_bytes) or 1)
     spread.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option(
         "compression", "none"
     ).text(folder)

@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at a time: bounds the temporary arrays (about 40 bytes per byte).
-BLOCK_BYTES = 2 << 20
+# Bytes of text worked on at a time: bounds the temporary arrays (about 60 bytes per byte), which every core's worker holds.
+BLOCK_BYTES = 256 << 10
 
 _RANDOM = np.random.default_rng(20240229)
 _CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
