@@ -7,7 +7,10 @@ All but the last return the columns of ``documents``:
 2. near duplicates: one document of each group of similar texts stays.
 3. secrets: found secrets are replaced by a mark.
 4. mixing: each source is taken as often as its target weight says.
-5. encoding: the remaining texts as SentencePiece ids, with their places in the text.
+5. encoding: the remaining texts as SentencePiece ids, with their places in the text, and decoded again.
+
+Null texts are read as empty: they have no secrets, no near duplicates and no words to
+mix, and encode to the begin and end marks alone.
 """
 
 from __future__ import annotations
@@ -16,18 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsift.llm import mixing, pieces, secret_scan, shingle_join, toxicity
-from vecsift.llm.columns import join_small, word_count
+from vecsift.llm.columns import join_small, unused_name, word_count
 from vecsift.session import fresh_folder, materialize
+from vecsift.sources import files
 from vecsift.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose toxicity score is below 0.5; the model learns from ``labels``."""
+    """Keep documents whose toxicity score is below 0.5; the model learns from ``labels``.
+
+    Null and empty texts have the score of a text without known terms.  Rows that repeat an id are
+    scored each by its own text.
+    """
     model = toxicity.train_on_tables(
         read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_table(spark, sf_dir, "labels")
     )
-    scored = toxicity.score_toxicity(docs, model, into="_toxicity")
-    return scored.where(F.col("_toxicity") < 0.5).select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, model, into=score)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,22 +64,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts and count the characters anew."""
-    scanned = secret_scan.scan_secrets(docs, fresh_folder(spark, "secret-ledger"), into="_spans")
-    clean = scanned.withColumn("text", secret_scan.redact(F.col("text"), F.col("_spans")))
-    length = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    """Replace secrets in the texts and count the characters of changed texts anew.
+
+    Null and empty texts stay as they are; repeated rows are changed alike.
+    """
+    spans = unused_name(docs, "spans")
+    scanned = secret_scan.scan_secrets(docs, fresh_folder(spark, "secret-ledger"), into=spans)
+    clean = scanned.withColumn("text", secret_scan.redact(F.col("text"), F.col(spans)))
+    length = F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", length).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target."""
-    mixed = mixing.mix(docs.withColumn("_words", word_count(F.col("text"))), size="_words")
-    return mixing.repeat_as_mixed(mixed, "_words").select(*docs.columns)
+    """Repeat or leave out documents so that each source comes near its target.
+
+    Documents without words stay once; rows that repeat an id are documents of their own.
+    """
+    words, mix = unused_name(docs, "words"), unused_name(docs, "mix")
+    mixed = mixing.mix(docs.withColumn(words, word_count(F.col("text"))), size=words, into=mix)
+    return mixing.repeat_as_mixed(mixed, words, mix).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text and the byte offsets between them."""
-    return pieces.encode_texts(docs, pieces.read_model())
+    """``doc_id, ids, edges, n_tokens, ids_sha256, decoded``: every text's token ids and back.
+
+    The ids carry begin and end marks; ``edges`` are the byte offsets between them in the text.  A null
+    text is read as empty.  Repeated rows each get their own row.
+    """
+    model = pieces.read_model()
+    return pieces.decode_pieces(pieces.encode_texts(docs, model, marks=True), model)
 
 
 STAGES = [
@@ -86,11 +108,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's rows.
 
     Each stage's rows are stored below the shared work folder, so a lost executor
-    repeats no earlier stage.
+    repeats no earlier stage.  They are deleted once the next stage is stored.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = fresh_folder(spark, f"stage-{name}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            files.delete_own(spark, last)
+        last = path
     return docs
