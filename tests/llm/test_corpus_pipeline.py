@@ -145,3 +145,14 @@ def test_the_dictionary_knows_the_headers(spark):
     samples = warc.sample_records(pages, 500)
     assert len(samples) == 500 and all(s.startswith(b"WARC/1.1\r\n") for s in samples)
     assert b"WARC-Payload-Digest" in warc.build_dictionary(samples)
+
+
+def test_stored_ids_decode_again(spark):
+    """Also where the table has columns with the names that decoding adds."""
+    model = pieces.read_model()
+    docs = spark.createDataFrame([(1, "ab  cd é"), (2, None), (2, None)], "doc_id long, text string")
+    encoded = pieces.encode_texts(docs, model).withColumn("decoded", F.lit("clash")).unionByName(
+        spark.createDataFrame([(3, None, None, "clash")], "doc_id long, ids array<int>, edges array<int>, decoded string")
+    )
+    rows = pieces.decode_pieces(encoded, model).collect()
+    assert sorted((r.doc_id, r.decoded) for r in rows) == [(1, "ab  cd é"), (2, ""), (2, ""), (3, "")]

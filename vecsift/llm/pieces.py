@@ -33,6 +33,8 @@ from .words import hash_ranges, ragged, space_chunks, text_blocks
 
 SPACE = "▁"
 
+DECODED = ["n_tokens", "ids_sha256", "decoded"]
+
 
 class CharacterMap:
     """A compiled character map: a double-array trie of keys and their replacements."""
@@ -177,8 +179,8 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", marks: bool = False) -> DataFrame:
-    """``key, ids, edges`` for every row, from its whole text.
+def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", marks: bool = False, decode: bool = False) -> DataFrame:
+    """``key, ids, edges`` for every row, from its whole text; with ``decode`` also what ``decode_pieces`` adds.
 
     ``ids`` holds the pieces, with ``marks`` between the begin and end ids; ``edges`` has one entry
     more: piece ``i`` covers bytes ``edges[i]`` to ``edges[i + 1]`` of the UTF-8 text.  A null
@@ -187,6 +189,10 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     sent = docs.sparkSession.sparkContext.broadcast(model)
     numbers = T.ArrayType(T.IntegerType())
     schema = docs.select(F.col(key).alias(key)).schema.add("ids", numbers).add("edges", numbers)
+    names = [key, "ids", "edges"]
+    if decode:
+        schema = schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded", "string")
+        names += DECODED
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(sent.value)
@@ -194,13 +200,22 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 found = encoder.encode_block(data, offsets)
                 ids, id_bounds, edges, edge_bounds = encoder.marked(*found) if marks else found
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], _lists(ids, id_bounds), _lists(edges, edge_bounds)], [key, "ids", "edges"]
-                )
+                columns = [batch.column(0)[first:end], _lists(ids, id_bounds), _lists(edges, edge_bounds)]
+                columns += _decoded(encoder.library, ids, id_bounds) if decode else []
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(F.col(key).alias(key), whole_text(F.col(text)).alias("text")).mapInArrow(encode, schema)
 
 
+def _decoded(library: sentencepiece.SentencePieceProcessor, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Number of ids, digest of the ids and decoded text of each row."""
+    runs = [ids[a:b].astype("<u4") for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    return [
+        pa.array([len(r) for r in runs], pa.int64()), pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in runs], pa.string()),
+        pa.array([library.decode(r.tolist()) for r in runs], pa.string()),
+    ]
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """All rows and columns, with ``n_tokens, ids_sha256, decoded`` from the list column ``ids``.
 
@@ -208,7 +223,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFra
     Existing columns with these names are replaced.
     """
     sent = encoded.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in encoded.columns if c not in ("n_tokens", "ids_sha256", "decoded")]
+    kept = [c for c in encoded.columns if c not in DECODED]
     columns = encoded.select(*[F.col(f"`{c}`") for c in kept])
     schema = T.StructType(columns.schema.fields.copy()).add("n_tokens", "long").add("ids_sha256", "string").add("decoded", "string")
 
@@ -216,14 +231,8 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFra
         library = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
             column = batch.column(kept.index(ids)).fill_null([])
-            flat = column.values.to_numpy(zero_copy_only=False).astype("<u4")
-            bounds = column.offsets.to_numpy().tolist()
-            runs = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            found = [
-                pa.array([len(r) for r in runs], pa.int64()), pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in runs], pa.string()),
-                pa.array([library.decode(r.tolist()) for r in runs], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*kept, "n_tokens", "ids_sha256", "decoded"])
+            found = _decoded(library, column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*kept, *DECODED])
 
     return columns.mapInArrow(decode, schema)
 
@@ -236,7 +245,7 @@ def read_model(path: str | None = None) -> bytes:
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Token count and digests of the ids, the decoded text and the pieces' byte edges of every document."""
-    return decode_pieces(encode_texts(docs, model, marks=True), model).select(
+    return encode_texts(docs, model, marks=True, decode=True).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"),
         F.sha2(F.array_join("edges", ","), 256).alias("edges_sha256"),
     )

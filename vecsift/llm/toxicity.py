@@ -31,8 +31,9 @@ MIN_EVIDENCE = 20.0
 COMMON_SHARE = 0.05
 PAIR_EVIDENCE = 45.0
 
-# Pairs are counted by their hash.
-PAIR_BITS = 23
+# Pairs are counted by their hash, so many at a time.
+PAIR_BITS = 22
+PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -66,51 +67,66 @@ def term_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _evidence(documents: np.ndarray, toxic: np.ndarray, n: int, n_toxic: float) -> np.ndarray:
-    """Log-likelihood ratio of the link between the label and being among ``documents``, of which ``toxic`` have label 1."""
+    """Log-likelihood ratio of the link between the label and being among ``documents``, of which ``toxic`` have label 1.
+
+    Negative links, those of fewer toxic documents than usual, count as well.
+    """
     share = n_toxic / n
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
 
+    documents, toxic = documents.astype(float), toxic.astype(float)
     evidence = np.zeros(len(documents))
     for total, hits in ((documents, toxic), (n - documents, n_toxic - toxic)):
         evidence += 2 * (part(hits, total * share) + part(total - hits, total * (1 - share)))
     return evidence
 
 
-def _telling_pairs(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, open_: np.ndarray) -> np.ndarray:
-    """Which of the slots ``open_`` form a pair that is strongly linked with the label."""
+def _pairs(slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All pairs of a document's sorted slots and their hashes, about PAIRS_AT_ONCE at a time."""
+    rows = max(1, PAIRS_AT_ONCE // max(1, len(slots)))
+    for at in range(0, len(slots), rows):
+        first, second = np.nonzero(slots[at : at + rows, None] < slots)
+        first, second = slots[at + first], slots[second]
+        yield first, second, (mix((first << SLOT_BITS | second).astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+
+def _telling_pairs(documents: list[np.ndarray], wanted: np.ndarray, open_: np.ndarray) -> np.ndarray:
+    """Which of the slots ``open_`` form a pair that is strongly linked with label 1.
+
+    Toxic documents tell which pairs could be; only the slots of these are looked for in the others.
+    """
+
+    def count(label: int) -> np.ndarray:
+        counts = np.zeros(1 << PAIR_BITS, np.int32)
+        for row in np.flatnonzero(wanted == label):
+            for _, _, code in _pairs(documents[row][open_[documents[row]]]):
+                np.add.at(counts, code, 1)
+        return counts
 
-    def hashed(row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = slots[bounds[row] : bounds[row + 1]]
-        own = own[open_[own]]
-        first, second = np.triu_indices(len(own), 1)
-        first, second = own[first], own[second]
-        return first, second, (mix((first << SLOT_BITS | second).astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    def holding(strong: np.ndarray) -> np.ndarray:
+        found = np.zeros(1 << SLOT_BITS, bool)
+        for row in np.flatnonzero(wanted) if strong.any() else ():
+            for first, second, code in _pairs(documents[row][open_[documents[row]]]):
+                found[first[strong[code]]] = found[second[strong[code]]] = True
+        return found
 
-    counts = np.zeros((2, 1 << PAIR_BITS), np.int32)
-    for row, label in enumerate(wanted.astype(int)):
-        np.add.at(counts[label], hashed(row)[2], 1)
-    telling = np.flatnonzero(counts[1] >= 5)
-    evidence = _evidence(counts[:, telling].sum(axis=0).astype(float), counts[1, telling].astype(float), len(wanted), wanted.sum())
-    strong = np.zeros(1 << PAIR_BITS, bool)
-    strong[telling[evidence >= PAIR_EVIDENCE]] = True
-    found = np.zeros(1 << SLOT_BITS, bool)
-    for row in np.flatnonzero(wanted) if strong.any() else ():
-        first, second, code = hashed(row)
-        found[first[strong[code]]] = found[second[strong[code]]] = True
-    return found
+    toxic = count(1)
+    open_ = holding(_evidence(toxic, toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE)
+    return holding(_evidence(toxic + count(0), toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE) if open_.any() else open_
 
 
-def _informative(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _informative(all_documents: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
     """Which slots are worth learning, from the documents that hold them."""
-    toxic_rows = np.repeat(wanted, np.diff(bounds))
+    slots = np.concatenate(all_documents)
+    toxic_rows = np.repeat(wanted, [len(own) for own in all_documents])
     documents = np.bincount(slots, minlength=1 << SLOT_BITS).astype(float)
     toxic = np.bincount(slots, toxic_rows, 1 << SLOT_BITS)
     usual = (_evidence(documents, toxic, len(wanted), wanted.sum()) >= MIN_EVIDENCE) | (documents >= COMMON_SHARE * len(wanted))
     # A pair cannot tell more than if it were in all toxic documents of its rarer slot and in no other.
     possible = _evidence(toxic, toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE
-    return (documents > 0) & (usual | _telling_pairs(slots, bounds, wanted, possible & ~usual))
+    return (documents > 0) & (usual | _telling_pairs(all_documents, wanted, possible & ~usual))
 
 
 def train(texts: list[str], labels: list[int], **options) -> FactorizationMachine:
@@ -132,9 +148,8 @@ def fit(
     random = np.random.default_rng(seed)
     slots = np.concatenate(documents).astype(np.int64)
     lengths = np.array([len(own) for own in documents])
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    usual = _informative(slots, bounds, wanted)
+    usual = _informative(documents, wanted)
     rows = rows[usual[slots]]
     slots = slots[usual[slots]]
     bounds = np.searchsorted(rows, np.arange(len(lengths) + 1))
