@@ -91,8 +91,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids carry begin and end marks; ``edges`` are the byte offsets between them in the text.  A null
     text is read as empty.  Repeated rows each get their own row.
     """
-    model = pieces.read_model()
-    return pieces.decode_pieces(pieces.encode_texts(docs, model, marks=True), model)
+    return pieces.encode_texts(docs, pieces.read_model(), marks=True, decode=True)
 
 
 STAGES = [

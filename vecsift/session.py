@@ -94,6 +94,19 @@ def quiet_writes(spark: SparkSession) -> None:
     local.setVerifyChecksum(False)
 
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARK_BATCH_LIMIT = "67108864b"
+
+
+def limit_batches(spark: SparkSession, limit: str = "4m") -> None:
+    """Send Python workers at most ``limit`` at a time, unless the session has a limit of its own.
+
+    Every core has its own workers, and each keeps the memory that its largest batch took.
+    """
+    if spark.conf.get(_BATCH_LIMIT, _SPARK_BATCH_LIMIT) == _SPARK_BATCH_LIMIT:
+        spark.conf.set(_BATCH_LIMIT, limit)
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import limit_batches, ship_package
 
 _KEY_FIELD = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("type", T.StringType())]
@@ -116,9 +116,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from a folder of ``<name>.parquet`` datasets.
 
     Every job starts here, so this also makes sure the session's Python
-    workers can import this package (once per Spark context).
+    workers can import this package (once per Spark context) and get their rows in
+    small batches.
     """
     ship_package(spark)
+    limit_batches(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
