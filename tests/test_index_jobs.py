@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecsift.operators import encoders
 from vecsift.operators import search as so
 from vecsift.plans import index as index_jobs
 from vecsift.plans import search as search_jobs
@@ -139,7 +138,7 @@ def test_document_text_finds_its_own_document(spark, sf001, ws):
     source = vectors.select(F.col("doc_id").alias("page_id"), "embedding")
     package = ws.index(source=source, label=f"documents-{spec['model']}", encoder_spec=spec)
     sample = docs.orderBy("doc_id").limit(20)
-    queries = encoders.LexicalHashingEncoder().embed(
+    queries = text_search.default_encoder(ws).embed(
         sample.select(F.col("doc_id").alias("qid"), F.concat_ws(" ", "title", "text").alias("q")), "q", "qvec"
     ).select("qid", "qvec", F.lit(1).alias("k"), F.lit(package.nlist).alias("nprobe"))
     found = {r["qid"]: r for r in so.ivf_search(package, queries).collect()}

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vecsift.plans import publish as publishing
+from vecsift.plans import versions
 from vecsift.plans import vectors as vector_jobs
 from vecsift.plans.workspace import Workspace
 from vecsift.sources import files
@@ -91,14 +92,16 @@ def test_publish_holds_exactly_the_named_objects(spark, sf001, tmp_path):
     out = str(tmp_path / "published")
     objects = {r["path"] for r in publishing.publish(spark, sf001, out).collect()}
     assert {"model.json", "source-manifest.json", "index/manifest.json"} <= objects
-    manifest = files.read_json(spark, f"{out}/index/manifest.json")
+    folder = versions.current_version(spark, out)
+    manifest = files.read_json(spark, f"{folder}/index/manifest.json")
     named = {"index/manifest.json"} | {f"index/{f['path']}" for f in manifest["postings"]["files"]}
     named |= {f"index/{o['path']}" for o in manifest["hierarchy"]["roots"] + manifest["hierarchy"]["centroids"]}
     docs = {p for p in objects if p.startswith("documents.parquet/")}
     assert objects == named | docs | {"model.json", "source-manifest.json"}
     with pytest.raises(FileExistsError):
         publishing.publish(spark, sf001, out)
-    assert not [p for p in os.listdir(tmp_path) if ".staging-" in p]
+    assert publishing.publish(spark, sf001, out, force=True).count() == len(objects)
+    assert versions.current_version(spark, out) != folder and files.exists(spark, f"{folder}/index/manifest.json")
 
 
 def test_resume_reuses_good_stages_and_refuses_bad_ones(spark, sf001, tmp_path):
@@ -117,7 +120,7 @@ def test_embed_stream_appends_each_article_once(spark, tmp_path, sf001):
     dst = str(tmp_path / "tables")
     os.makedirs(dst)
     pieces = _split_tables(sf001, dst, ["articles"], 3)
-    os.symlink(os.path.join(sf001, "encoder_specs.parquet"), os.path.join(dst, "encoder_specs.parquet"))
+    os.symlink(os.path.join(sf001, "encoder_tokens.parquet"), os.path.join(dst, "encoder_tokens.parquet"))
     out, ckpt = str(tmp_path / "vectors"), str(tmp_path / "ckpt")
     _deliver(pieces, dst, "articles", 1)
     first = streams.embed_stream(spark, dst, out, ckpt).count()

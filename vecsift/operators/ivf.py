@@ -75,6 +75,16 @@ class Layout:
         self.centroid_lo, self.centroid_step, self.centroid_norm, self.centroid_codes = lo, step, norm, codes
         self.decoded = decoded
 
+    @classmethod
+    def stored(cls, mu: np.ndarray, offsets: list[int], roots: np.ndarray, lo: np.ndarray, step: np.ndarray,
+               norm: np.ndarray, codes: np.ndarray, decoded: np.ndarray) -> Layout:
+        """The layout of a written index, its centroids as they are stored."""
+        layout = cls.__new__(cls)
+        layout.mu, layout.offsets, layout.roots = mu, offsets, roots
+        layout.centroid_lo, layout.centroid_step, layout.centroid_norm, layout.centroid_codes = lo, step, norm, codes
+        layout.centroids = layout.decoded = decoded
+        return layout
+
     @property
     def nlist(self) -> int:
         return len(self.centroids)

@@ -117,12 +117,8 @@ def source_manifest(spark: SparkSession, path: str, rows: int, model_spec: dict
         ((r["path"], int(r["size"]), r["sha256"]) for r in sinks.describe_objects(spark, path).collect()),
     )
     data = [o for o in objects if o[0].endswith(".parquet")]
-    if len(data) == 1:
-        size, sha = data[0][1], data[0][2]
-    else:
-        # A multi-file table is described by the hash of its sorted file list.
-        size = sum(o[1] for o in data)
-        sha = hashlib.sha256("".join(f"{p} {s} {h}\n" for p, s, h in data).encode()).hexdigest()
+    # One file has a checksum; a table of several is told by the hash of its sorted file list.
+    listing = "".join(f"{p} {s} {h}\n" for p, s, h in data)
     return {
         "format-version": 1,
         "rows": rows,
@@ -131,8 +127,9 @@ def source_manifest(spark: SparkSession, path: str, rows: int, model_spec: dict
         "columns": corpus.DOCUMENT_COLUMNS,
         "object": {
             "path": DOCUMENTS,
-            "size": size,
-            "sha256": sha,
+            "size": sum(size for _, size, _ in data),
+            "sha256": data[0][2] if len(data) == 1 else None,
+            "listing-sha256": hashlib.sha256(listing.encode()).hexdigest(),
             "files": [{"path": f"{DOCUMENTS}/{p}", "size": s, "sha256": h} for p, s, h in data],
         },
         "selection": SELECTION.format(n=rows),

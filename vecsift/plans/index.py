@@ -10,7 +10,8 @@ from ..functions.times import utc_instant
 from ..operators import ivf, kmeans, lvq
 from ..operators import manifests as mf
 from ..operators import vectors as vec_ops
-from ..sources import sinks
+from ..session import fresh_folder, materialize
+from ..sources import files, sinks
 from ..sources.tables import read_table
 from . import package as pkg
 from .workspace import Workspace
@@ -69,8 +70,7 @@ def assign_new_vectors(spark: SparkSession, tables_dir: str, cutoff: str = NEW_V
                        nlist: int | None = None) -> DataFrame:
     """Vectors delivered after an index was trained, placed into its leaves."""
     ws = Workspace(spark, tables_dir)
-    early = ws.index_source_before(cutoff)
-    package = ws.index(nlist, source=early, label="until-" + cutoff.replace(" ", "T").replace(":", ""))
+    package = index_until(ws, cutoff, nlist)
     current = ws.current_vectors().where(
         (F.col("model") == F.lit(vec_ops.INDEX_MODEL)) & (F.col("embedded_at") > utc_instant(cutoff))
     )
@@ -78,6 +78,52 @@ def assign_new_vectors(spark: SparkSession, tables_dir: str, cutoff: str = NEW_V
     return ivf.assign_leaves(fresh, package.centroids, package.offsets)
 
 
+def refresh_index(spark: SparkSession, old: pkg.IndexPackage, current: DataFrame, path: str) -> pkg.IndexPackage:
+    """Bring an index up to date with ``current`` (``page_id, embedding, embedded_at``) without training anew.
+
+    Pages that the old index lacks are added, those embedded after its recorded time are replaced, and pages
+    without a current vector go.  The new version is written to ``path``; the old one stays as it is.  If
+    nothing changed, the old version is returned and nothing is written.
+    """
+    source = vec_ops.l2_normalize(current.select("page_id", "embedding"))
+    placed = materialize(page_changes(old, current))
+    changed = placed.where(F.col("change") != F.lit("kept")).select("page_id")
+    if changed.isEmpty() and placed.count() == old.ntotal:
+        return old
+    latest = current.agg(F.max(F.unix_micros("embedded_at"))).first()[0]
+    staged = f"{path}.vectors"
+    sinks.write_vectors(source, staged)
+    written = spark.read.parquet(staged)
+    sinks.require_vectors(written)
+    package = pkg.refresh_package(old, written, changed, path, until=latest)
+    files.delete_own(spark, staged)
+    return package
+
+
+def page_changes(old: pkg.IndexPackage, current: DataFrame) -> DataFrame:
+    """``page_id, change`` of every current vector: ``added``, ``replaced`` or ``kept`` since the old index."""
+    late = F.unix_micros("embedded_at") > F.lit(old.manifest["source"]["until"])
+    change = F.when(F.col("_old").isNull(), "added").when(late, "replaced").otherwise("kept")
+    known = old.postings().select("page_id", F.lit(True).alias("_old"))
+    return current.select("page_id", "embedded_at").join(known, "page_id", "left").select("page_id", change.alias("change"))
+
+
+def refresh_search_index(spark: SparkSession, tables_dir: str, cutoff: str = NEW_VECTOR_CUTOFF, nlist: int | None = None) -> DataFrame:
+    """An index of the vectors delivered until ``cutoff``, brought up to date: where each page lies and why."""
+    ws = Workspace(spark, tables_dir)
+    old = index_until(ws, cutoff, nlist)
+    current = materialize(ws.current_vectors().where(F.col("model") == F.lit(vec_ops.INDEX_MODEL)))
+    package = refresh_index(spark, old, current, fresh_folder(spark, "refreshed-index"))
+    return package.assignment().join(page_changes(old, current), "page_id")
+
+
+def index_until(ws: Workspace, cutoff: str, nlist: int | None = None) -> pkg.IndexPackage:
+    """The index over the vectors that were current at ``cutoff``."""
+    label = "until-" + cutoff.replace(" ", "T").replace(":", "")
+    until = ws.spark.range(1).select(F.unix_micros(utc_instant(cutoff))).first()[0]
+    return ws.index(nlist, source=ws.index_source_before(cutoff), label=label, until=until)
+
+
 def quantize_vectors_lvq8(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LVQ8 codes of every index-source vector, relative to the index's mean vector."""
     ws = Workspace(spark, tables_dir)

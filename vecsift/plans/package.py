@@ -36,6 +36,7 @@ FORMAT_VERSION = 1
 METRIC = "cosine"
 ENCODING = "lvq8"
 MANIFEST = "manifest.json"
+UNCHECKED_MANIFEST = "manifest.unchecked.json"
 
 POSTINGS_SCHEMA = T.StructType(
     [
@@ -105,12 +106,18 @@ class IndexPackage:
         step = np.asarray([r["step"] for r in rows])
         codes = arrays.binary_to_codes([bytes(r["codes"]) for r in rows], self.dimension)
         self.centroids = lvq.decode(self.mu, lo, step, codes)
+        self._stored = (lo, step, np.asarray([r["norm"] for r in rows]), codes)
         # Leaf sizes and member-angle bounds, recorded at build time.
         self.leaf_rows = {int(r["cid"]): int(r["rows"]) for r in rows if r["rows"]}
         self.leaf_radii = {
             int(r["cid"]): (float(r["min_cos"]), bool(r["has_zero"]), int(r["rows"])) for r in rows if r["rows"]
         }
 
+    def layout(self) -> ivf.Layout:
+        """The trained clusters, to place further vectors as this index would."""
+        roots = self.spark.read.parquet(f"{self.path}/roots").orderBy("cid_bucket").collect()
+        return ivf.Layout.stored(self.mu, self.offsets, np.array([r["centroid"] for r in roots], np.float64), *self._stored, self.centroids)
+
     @property
     def root_count(self) -> int:
         return len(self.offsets) - 1
@@ -179,12 +186,48 @@ def build_package(
     rounds: int = kmeans.DEFAULT_ROUNDS,
     fingerprint: str | None = None,
     encoder_spec: dict | None = None,
+    until: int | None = None,
 ) -> IndexPackage:
     """Build a new package at ``path`` from ``page_id, embedding`` unit vectors.
 
-    Refuses an existing path.  ``source`` should be a written table; it is
-    read once per training round.  The fresh package is audited against its
-    source before this returns, and any problem fails the build.
+    ``source`` should be a written table; it is read once per training round.
+    """
+    if files.exists(spark, path):
+        raise FileExistsError(f"refusing to overwrite an existing index at {path}")
+    layout = ivf.train_layout(source, nlist, rounds=rounds)
+    return write_package(
+        spark, source, ivf.encode_postings(source, layout), layout, path, fingerprint=fingerprint, encoder_spec=encoder_spec, until=until
+    )
+
+
+def refresh_package(old: IndexPackage, source: DataFrame, changed: DataFrame, path: str, until: int) -> IndexPackage:
+    """A new package at ``path`` that holds ``source``, in the clusters of ``old``, which stays as it is.
+
+    ``changed`` lists the ``page_id`` of vectors that are new or differ from the old ones.  Only these are
+    placed and quantised; the postings of the other pages of ``source`` are taken over.
+    """
+    layout = old.layout()
+    kept = old.postings().join(source.select("page_id"), "page_id", "left_semi").join(changed, "page_id", "left_anti")
+    fresh = ivf.encode_postings(source.join(changed, "page_id", "left_semi"), layout)
+    return write_package(old.spark, source, kept.unionByName(fresh), layout, path, until=until)
+
+
+def write_package(
+    spark: SparkSession,
+    source: DataFrame,
+    postings: DataFrame,
+    layout: ivf.Layout,
+    path: str,
+    *,
+    fingerprint: str | None = None,
+    encoder_spec: dict | None = None,
+    until: int | None = None,
+) -> IndexPackage:
+    """Write postings and clusters as a package and open it.
+
+    Refuses an existing path.  The manifest gets its name, which makes the folder an index, only after the
+    package has been audited against ``source``; any problem fails the build and leaves no index behind.
+    ``until`` records up to which time (microseconds since 1970) the source's deliveries are in.
     """
     path = path.rstrip("/")
     if files.exists(spark, path):
@@ -193,8 +236,6 @@ def build_package(
     ntotal = source.count()
     first = source.select(F.size("embedding").alias("d")).first()
     dimension = int(first["d"]) if first else 0
-    layout = ivf.train_layout(source, nlist, rounds=rounds)
-    postings = ivf.encode_postings(source, layout)
     sinks.write_postings(postings, f"{path}/postings", ntotal)
 
     bucket_rows = {
@@ -285,13 +326,14 @@ def build_package(
         },
         "quantizer": {"mean": [float(v) for v in layout.mu]},
         "postings": {"files": file_entries},
-        "source": {"rows": ntotal, "fingerprint": fingerprint},
+        "source": {"rows": ntotal, "fingerprint": fingerprint, "until": until},
         "encoder": encoder_spec,
     }
-    files.write_json(spark, f"{path}/{MANIFEST}", manifest)
-    package = open_package(spark, path)
-    audit_package(spark, path, source, request(nlist, ntotal, dimension), strict=True)
-    return package
+    files.write_json(spark, f"{path}/{UNCHECKED_MANIFEST}", manifest)
+    audit_package(spark, path, source, request(layout.nlist, ntotal, dimension), strict=True, manifest_name=UNCHECKED_MANIFEST)
+    if not files.rename(spark, f"{path}/{UNCHECKED_MANIFEST}", f"{path}/{MANIFEST}"):
+        raise RuntimeError(f"cannot name the manifest of {path}")
+    return open_package(spark, path)
 
 
 # --- manifests as table rows -------------------------------------------------
@@ -354,20 +396,23 @@ def find_reusable(spark: SparkSession, warehouse: str, req: dict) -> tuple[str,
 # --- audit ------------------------------------------------------------------
 
 
-def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict, strict: bool = False) -> DataFrame:
+def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict, strict: bool = False,
+                  manifest_name: str = MANIFEST) -> DataFrame:
     """``package, problem, count`` for every problem of a package against its source.
 
-    Objects are checked against the manifest (missing, size, checksum); only
+    All objects, those of roots and centroids too, are checked against the manifest (missing, size, checksum); only
     intact posting files are read for row and key checks; settings are
     compared with ``req``; the manifest's own structure is audited too.
     With ``strict``, any problem fails the job.
     """
     path = path.rstrip("/")
-    manifest_path = f"{path}/{MANIFEST}"
+    manifest_path = f"{path}/{manifest_name}"
     manifest = files.read_json(spark, manifest_path)
     entries = manifest.get("postings", {}).get("files", [])
+    hierarchy = manifest.get("hierarchy", {})
+    clusters = [*hierarchy.get("roots", []), *hierarchy.get("centroids", [])]
     recorded = spark.createDataFrame(
-        [(e["path"], int(e["size"]), e["sha256"], int(e["rows"])) for e in entries],
+        [(e["path"], int(e["size"]), e["sha256"], e.get("rows")) for e in [*entries, *clusters]],
         "path string, m_size long, m_sha string, m_rows long",
     )
     objects = sinks.describe_objects(spark, path)
@@ -379,7 +424,7 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict,
         checked.where(F.col("size").isNotNull() & (F.col("sha256") != F.col("m_sha")))
         .agg(F.count(F.lit(1)).alias("count")).withColumn("problem", F.lit("checksum_mismatch")),
     ]
-    present = [r["path"] for r in checked.where(F.col("size").isNotNull()).select("path").collect()]
+    present = [r["path"] for r in checked.where(F.col("size").isNotNull() & F.col("m_rows").isNotNull()).select("path").collect()]
     intact = checked.where((F.col("size") == F.col("m_size")) & (F.col("sha256") == F.col("m_sha"))).count()
     spark_rows = []
     if present:
@@ -411,7 +456,7 @@ def audit_package(spark: SparkSession, path: str, source: DataFrame, req: dict,
         key_counts.join(src_keys, "page_id", "left_anti").agg(F.count(F.lit(1)).alias("count")).withColumn("problem", F.lit("extra_key")),
     ]
     ntotal = int(manifest.get("index", {}).get("ntotal", -1))
-    total_rows = keys.count() if intact == len(entries) else None
+    total_rows = keys.count() if intact == len(entries) + len(clusters) else None
     src_rows = source.count()
     if ntotal != src_rows or (total_rows is not None and total_rows != ntotal):
         spark_rows.append(("ntotal_mismatch", 1))

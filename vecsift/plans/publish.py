@@ -2,15 +2,15 @@
 
 The published folder holds the document table, its source manifest, the
 index encoder's specification and the index package, and nothing else.  It
-is assembled in a staging folder next to the output and renamed into place
-in one file-system call, so readers see either the old folder or the new one.
+is one version of the output (see ``versions``), so readers see either the old
+folder or the new one.
 Stage outputs live in a work folder and are reused on a restart only when
 they check out.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 import uuid
 
 import pandas as pd
@@ -21,8 +21,11 @@ from ..session import quiet_writes
 from ..sources import files, sinks
 from . import corpus as corpus_jobs
 from . import package as pkg
+from . import versions
 from .workspace import Workspace, default_nlist
 
+log = logging.getLogger(__name__)
+
 STAGE_SCHEMA = "stage string, action string, rows bigint"
 
 
@@ -69,8 +72,7 @@ def publish(spark: SparkSession, tables_dir: str, output: str, *, rows: int | No
             nlist: int | None = None, force: bool = False) -> DataFrame:
     """Build, audit and publish the search package; returns the published objects.
 
-    Refuses an existing ``output`` unless ``force``; a replaced folder is
-    renamed aside (``<output>.replaced-<time>``), never deleted.
+    Refuses an existing ``output`` unless ``force``; versions that are replaced stay (see ``versions``).
     """
     output = output.rstrip("/")
     ws = Workspace(spark, tables_dir)
@@ -80,8 +82,7 @@ def publish(spark: SparkSession, tables_dir: str, output: str, *, rows: int | No
     source_rows = source.count()
     nlist = nlist or default_nlist(min(rows, source_rows))
     check_options(rows, nlist, source_rows)
-    if files.exists(spark, output) and not force:
-        raise FileExistsError(f"output already exists: {output}; pass force=True to replace it")
+    versions.refuse_existing(spark, output, force)
     quiet_writes(spark)
 
     spec = corpus_jobs.encoder_spec(ws.specs(), vec_ops.INDEX_MODEL)
@@ -89,22 +90,17 @@ def publish(spark: SparkSession, tables_dir: str, output: str, *, rows: int | No
     package = ws.index(nlist)
     pkg.audit_package(spark, package.path, source, pkg.request(nlist, source_rows, int(spec["dimension"])), strict=True)
 
-    staging = f"{output}.staging-{uuid.uuid4().hex[:12]}"
-    pairs = _folder_pairs(spark, documents, f"{staging}/{corpus_jobs.DOCUMENTS}")
-    pairs += _folder_pairs(spark, package.path, f"{staging}/index")
-    copy_objects(spark, pairs)
-    # Manifests last: each describes data already in place.
-    source_manifest = corpus_jobs.source_manifest(spark, f"{staging}/{corpus_jobs.DOCUMENTS}", rows, spec)
-    files.write_json(spark, f"{staging}/model.json", spec)
-    files.write_json(spark, f"{staging}/{corpus_jobs.SOURCE_MANIFEST}", source_manifest)
+    def write(folder: str) -> None:
+        pairs = _folder_pairs(spark, documents, f"{folder}/{corpus_jobs.DOCUMENTS}")
+        copy_objects(spark, pairs + _folder_pairs(spark, package.path, f"{folder}/index"))
+        # Manifests last: each describes data already in place.
+        source_manifest = corpus_jobs.source_manifest(spark, f"{folder}/{corpus_jobs.DOCUMENTS}", rows, spec)
+        files.write_json(spark, f"{folder}/model.json", spec)
+        files.write_json(spark, f"{folder}/{corpus_jobs.SOURCE_MANIFEST}", source_manifest)
 
-    if files.exists(spark, output):
-        aside = f"{output}.replaced-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
-        if not files.rename(spark, output, aside):
-            raise RuntimeError(f"cannot move the existing output aside to {aside}")
-    if not files.rename(spark, staging, output):
-        raise RuntimeError(f"cannot switch {staging} into place at {output}")
-    return sinks.describe_objects(spark, output)
+    folder = versions.publish_version(spark, output, write, force)
+    log.info("published %d files, %d bytes", *files.totals(spark, folder))
+    return sinks.describe_objects(spark, folder)
 
 
 def publish_search_package(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,5 +173,4 @@ def describe_published_objects(spark: SparkSession, tables_dir: str) -> DataFram
     """Every file of a freshly published package folder with its size and SHA-256."""
     ws = Workspace(spark, tables_dir)
     output = f"{ws.root}/published-{uuid.uuid4().hex[:8]}"
-    publish(spark, tables_dir, output)
-    return sinks.describe_objects(spark, output)
+    return publish(spark, tables_dir, output)

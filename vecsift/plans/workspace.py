@@ -26,6 +26,9 @@ from ..sources import files, sinks
 from ..sources.tables import read_table, table_path
 from . import package as pkg
 
+# To be changed with any change of what derived tables hold, so that older ones are not reused.
+DERIVED_VERSION = "2"
+
 # Leaf clusters unless a build names its own number; full-size builds should (4,096 for 100,000 vectors).
 DEFAULT_NLIST = 16
 
@@ -54,7 +57,7 @@ class Workspace:
     def root(self) -> str:
         if self._version is None:
             listing = []
-            for name in ("articles", "page_vectors", "encoder_specs", "search_log", "encoder_output"):
+            for name in ("articles", "page_vectors", "encoder_specs", "encoder_tokens", "search_log", "encoder_output"):
                 jfs = self.spark.sparkContext._jvm.org.apache.hadoop.fs
                 conf = self.spark.sparkContext._jsc.hadoopConfiguration()
                 path = jfs.Path(table_path(self.tables_dir, name))
@@ -64,7 +67,7 @@ class Workspace:
                     while it.hasNext():
                         st = it.next()
                         listing.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-            digest = hashlib.sha256("\n".join([self.tables_dir, *sorted(listing)]).encode()).hexdigest()[:16]
+            digest = hashlib.sha256("\n".join([DERIVED_VERSION, self.tables_dir, *sorted(listing)]).encode()).hexdigest()[:16]
             self._version = digest
         return f"{checkpoint_root(self.spark)}/vecsift-work/{self._version}"
 
@@ -107,30 +110,44 @@ class Workspace:
         """One current valid vector per (page, model), as stored."""
         return vec_ops.latest_vectors(self.table("page_vectors"), self.specs())
 
+    def vectors(self, name: str, build) -> DataFrame:
+        """A derived vector table; fails if a written vector is unusable or a reused table lost rows.
+
+        The row count is recorded beside the table before the table gets its name.
+        """
+        record = f"{self.root}/{name}.rows.json"
+
+        def write(path: str) -> None:
+            sinks.write_vectors(build(), path)
+            rows = sinks.require_vectors(self.spark.read.parquet(path))
+            files.write_json(self.spark, record, {"rows": rows}, overwrite=True)
+
+        table = self.spark.read.parquet(self.published(name, write))
+        have, wanted = table.count(), files.read_json(self.spark, record)["rows"]
+        if have != wanted:
+            raise RuntimeError(f"{name} holds {have} vectors, {wanted} were written")
+        return table
+
     def index_source(self) -> DataFrame:
         """The written index source: one unit ``enc-a`` vector per page."""
 
-        def build(path: str) -> None:
-            sinks.write_vectors(vec_ops.index_source(self.current_vectors()), path)
-
-        return self.spark.read.parquet(self.published("index_source", build))
+        return self.vectors("index_source", lambda: vec_ops.index_source(self.current_vectors()))
 
     def index_source_before(self, cutoff: str) -> DataFrame:
         """The index source built only from deliveries up to ``cutoff``."""
         name = "index_source_until_" + hashlib.sha256(cutoff.encode()).hexdigest()[:10]
 
-        def build(path: str) -> None:
+        def build() -> DataFrame:
             early = self.table("page_vectors").where(F.col("embedded_at") <= utc_instant(cutoff))
-            current = vec_ops.latest_vectors(early, self.specs())
-            sinks.write_vectors(vec_ops.index_source(current), path)
+            return vec_ops.index_source(vec_ops.latest_vectors(early, self.specs()))
 
-        return self.spark.read.parquet(self.published(name, build))
+        return self.vectors(name, build)
 
     # --- index -----------------------------------------------------------
 
     def index(self, nlist: int | None = None, source: DataFrame | None = None, label: str = "main",
-              encoder_spec: dict | None = None) -> pkg.IndexPackage:
-        """The IVF index over the index source, built once and then reused."""
+              **recorded) -> pkg.IndexPackage:
+        """The IVF index over the index source, built once and then reused; its manifest keeps what is ``recorded``."""
         src = source if source is not None else self.index_source()
         rows = src.count()
         nlist = nlist or default_nlist(rows)
@@ -150,7 +167,7 @@ class Workspace:
             package = pkg.open_package(self.spark, manifest_path.rsplit("/", 1)[0])
         else:
             package = pkg.build_package(
-                self.spark, src, f"{warehouse}/index-{uuid.uuid4().hex[:12]}", nlist, encoder_spec=encoder_spec
+                self.spark, src, f"{warehouse}/index-{uuid.uuid4().hex[:12]}", nlist, **recorded
             )
         self._packages[key] = package
         return package

@@ -67,6 +67,18 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file over another in one step: readers find the old one or the new one."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path
+    src, dst = jpath(qualified(spark, source)), jpath(qualified(spark, target))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(src, dst, options)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
@@ -96,6 +108,13 @@ def list_files(spark: SparkSession, root: str, pattern_name: str | None = None)
     return sorted(out)
 
 
+def totals(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Number and total size in bytes of all regular files below ``root``."""
+    fs, jroot = _fs(spark, root)
+    summary = fs.getContentSummary(jroot)
+    return int(summary.getFileCount()), int(summary.getLength())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path, as Spark reports ``_metadata.file_path``."""
     fs, jpath = _fs(spark, path)

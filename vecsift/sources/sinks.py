@@ -62,6 +62,17 @@ def write_vectors(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     )
 
 
+def require_vectors(written: DataFrame, column: str = "embedding") -> int:
+    """The number of rows of a written vector table; fails unless all vectors are finite and of one width."""
+    bad = F.col(column).isNull() | ~F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    found = written.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad"), F.min(F.size(column)).alias("least"), F.max(F.size(column)).alias("most")
+    ).first()
+    if found["bad"] or found["least"] != found["most"]:
+        raise ValueError(f"{found['bad']} written vectors are not finite; widths run from {found['least']} to {found['most']}")
+    return found["rows"]
+
+
 def bucket_label(col) -> F.Column:
     return F.lpad(col.cast("string"), BUCKET_DIGITS, "0")
 

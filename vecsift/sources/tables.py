@@ -87,6 +87,9 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("probe_max_abs_error", T.DoubleType()),
         ]
     ),
+    "encoder_tokens": T.StructType(
+        [T.StructField("piece", T.StringType()), T.StructField("vector", T.ArrayType(T.FloatType()))]
+    ),
     "index_manifests": T.StructType(
         [
             T.StructField("manifest_path", T.StringType()),
