@@ -125,12 +125,11 @@ def test_rare_terms_that_are_toxic_together_only():
     text = lambda *more: " ".join([*draw.choices(plain, k=12), *more])
     cases = [(text("fox", "hen"), 1) for _ in range(40)] + [(text(w), 0) for w in ("fox", "hen") for _ in range(40)] + [(text(), i % 2) for i in range(1800)]
     model = toxicity.train([t for t, _ in cases], [y for _, y in cases])
-    data = [text("fox", "hen"), text("fox"), text("hen")]
-    raw = " ".join(data).encode()
+    data = [text(*terms) for terms in (("fox", "hen"), ("fox",), ("hen",)) for _ in range(50)]
     bounds = np.cumsum([0, *[len(d) + 1 for d in data]])
-    bounds[-1] -= 1
-    both, fox, hen = model.scores(*toxicity.term_slots(np.frombuffer(raw, np.uint8), bounds))
-    assert both > 0.7 > 0.5 > max(fox, hen)
+    slots = toxicity.term_slots(np.frombuffer((" ".join(data) + " ").encode(), np.uint8), bounds)
+    both, fox, hen = model.scores(*slots).reshape(3, 50).mean(axis=1)
+    assert both > 0.7 and max(fox, hen) < 0.3
 
 
 def test_languages_of_a_small_corpus(spark, sf001):

@@ -20,21 +20,18 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .columns import whole_text
-from .words import NOT_ALPHANUMERIC, distinct_per_row, hash_words, mix, text_blocks
+from .words import NOT_ALPHANUMERIC, distinct_per_row, hash_words, text_blocks
 
 SLOT_BITS = 18
 
 # A slot is learned if its link with the label is this strong (log-likelihood ratio; 20 is a chance
-# of about one in 100,000), if it is common enough to matter in a pair, or if one of its pairs has a link so strong
-# that chance hardly gives it to any of a hundred million pairs. Others keep weight 0.
+# of about one in 100,000) or if it is common enough to matter in a pair. Rarer slots may still tell in pairs. They
+# are learned too if they are in so many toxic documents that the model misses that a pair could explain them:
+# this link is one that chance hardly gives to any of a hundred million pairs. Others keep weight 0.
 MIN_EVIDENCE = 20.0
 COMMON_SHARE = 0.05
 PAIR_EVIDENCE = 45.0
 
-# Pairs are counted by their hash, so many at a time.
-PAIR_BITS = 22
-PAIRS_AT_ONCE = 1 << 18
-
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -83,50 +80,12 @@ def _evidence(documents: np.ndarray, toxic: np.ndarray, n: int, n_toxic: float)
     return evidence
 
 
-def _pairs(slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All pairs of a document's sorted slots and their hashes, about PAIRS_AT_ONCE at a time."""
-    rows = max(1, PAIRS_AT_ONCE // max(1, len(slots)))
-    for at in range(0, len(slots), rows):
-        first, second = np.nonzero(slots[at : at + rows, None] < slots)
-        first, second = slots[at + first], slots[second]
-        yield first, second, (mix((first << SLOT_BITS | second).astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def _telling_pairs(documents: list[np.ndarray], wanted: np.ndarray, open_: np.ndarray) -> np.ndarray:
-    """Which of the slots ``open_`` form a pair that is strongly linked with label 1.
-
-    Toxic documents tell which pairs could be; only the slots of these are looked for in the others.
-    """
-
-    def count(label: int) -> np.ndarray:
-        counts = np.zeros(1 << PAIR_BITS, np.int32)
-        for row in np.flatnonzero(wanted == label):
-            for _, _, code in _pairs(documents[row][open_[documents[row]]]):
-                np.add.at(counts, code, 1)
-        return counts
-
-    def holding(strong: np.ndarray) -> np.ndarray:
-        found = np.zeros(1 << SLOT_BITS, bool)
-        for row in np.flatnonzero(wanted) if strong.any() else ():
-            for first, second, code in _pairs(documents[row][open_[documents[row]]]):
-                found[first[strong[code]]] = found[second[strong[code]]] = True
-        return found
-
-    toxic = count(1)
-    open_ = holding(_evidence(toxic, toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE)
-    return holding(_evidence(toxic + count(0), toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE) if open_.any() else open_
-
-
-def _informative(all_documents: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """Which slots are worth learning, from the documents that hold them."""
-    slots = np.concatenate(all_documents)
-    toxic_rows = np.repeat(wanted, [len(own) for own in all_documents])
-    documents = np.bincount(slots, minlength=1 << SLOT_BITS).astype(float)
-    toxic = np.bincount(slots, toxic_rows, 1 << SLOT_BITS)
-    usual = (_evidence(documents, toxic, len(wanted), wanted.sum()) >= MIN_EVIDENCE) | (documents >= COMMON_SHARE * len(wanted))
-    # A pair cannot tell more than if it were in all toxic documents of its rarer slot and in no other.
-    possible = _evidence(toxic, toxic, len(wanted), wanted.sum()) >= PAIR_EVIDENCE
-    return (documents > 0) & (usual | _telling_pairs(all_documents, wanted, possible & ~usual))
+def _holders(documents: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """How many of the chosen documents hold each slot."""
+    seen = np.zeros(1 << SLOT_BITS)
+    for row in np.flatnonzero(chosen):
+        seen[documents[row]] += 1
+    return seen
 
 
 def train(texts: list[str], labels: list[int], **options) -> FactorizationMachine:
@@ -135,28 +94,37 @@ def train(texts: list[str], labels: list[int], **options) -> FactorizationMachin
     return fit([slots[a:b] for slots, bounds in blocks for a, b in zip(bounds[:-1], bounds[1:])], labels, **options)
 
 
-def fit(
-    documents: list[np.ndarray], labels: list[int], size: int = 8, steps: int = 600, batch: int = 256, rate: float = 0.4,
-    decay: float = 1e-5, seed: int = 11,
-) -> FactorizationMachine:
+def fit(documents: list[np.ndarray], labels: list[int], **options) -> FactorizationMachine:
     """Fit on each document's sorted distinct slots."""
     wanted = np.array(labels, np.float64)
     share = float(np.clip(wanted.mean(), 1e-3, 1 - 1e-3)) if len(wanted) else 0.001
-    model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(1 << SLOT_BITS), np.zeros((1 << SLOT_BITS, size)))
     if len(set(labels)) < 2:
-        return model
+        return FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(1 << SLOT_BITS), np.zeros((1 << SLOT_BITS, 1)))
+    evidence = lambda seen, toxic: _evidence(seen, toxic, len(wanted), wanted.sum())
+    seen, toxic = _holders(documents, wanted >= 0), _holders(documents, wanted == 1)
+    usual = (seen > 0) & ((evidence(seen, toxic) >= MIN_EVIDENCE) | (seen >= COMMON_SHARE * len(wanted)))
+    model = _descend(documents, wanted, usual, **options)
+    scores = np.array([model.scores(own, np.array([0, len(own)]))[0] for own in documents])
+    missed = _holders(documents, (wanted == 1) & (scores < 0.5))
+    paired = ~usual & (evidence(missed, missed) >= PAIR_EVIDENCE)
+    return _descend(documents, wanted, usual | paired, **options) if paired.any() else model
+
+
+def _descend(
+    documents: list[np.ndarray], wanted: np.ndarray, usual: np.ndarray, size: int = 8, steps: int = 600, batch: int = 256,
+    rate: float = 0.4, decay: float = 1e-5, seed: int = 11,
+) -> FactorizationMachine:
+    """Learn the slots ``usual`` by gradient descent."""
+    share = float(np.clip(wanted.mean(), 1e-3, 1 - 1e-3))
+    model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(1 << SLOT_BITS), np.zeros((1 << SLOT_BITS, size)))
     random = np.random.default_rng(seed)
-    slots = np.concatenate(documents).astype(np.int64)
-    lengths = np.array([len(own) for own in documents])
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    usual = _informative(documents, wanted)
-    rows = rows[usual[slots]]
-    slots = slots[usual[slots]]
-    bounds = np.searchsorted(rows, np.arange(len(lengths) + 1))
+    documents = [own[usual[own]] for own in documents]
+    bounds = np.concatenate([[0], np.cumsum([len(own) for own in documents])])
+    slots = np.concatenate(documents)
     model.factors[usual] = random.normal(0, 0.01, (int(usual.sum()), size))
     bias, seen_weights, seen_factors, seen_bias = model.bias, np.full(1 << SLOT_BITS, 1e-3), np.full((1 << SLOT_BITS, size), 1e-3), 1e-3
-    for _ in range(-(-steps * batch // len(lengths))):
-        order = random.permutation(len(lengths))
+    for _ in range(-(-steps * batch // len(documents))):
+        order = random.permutation(len(documents))
         for first in range(0, len(order), batch):
             chosen = order[first : first + batch]
             counts = bounds[chosen + 1] - bounds[chosen]
