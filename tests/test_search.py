@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecsift.operators import ivf, knn, lvq
+from vecsift.operators import ivf, knn, lvq, near_pairs
 from vecsift.operators import search as so
 from vecsift.plans import package as pkg
 from vecsift.plans import search as jobs
@@ -120,17 +120,45 @@ def test_exact_search_over_many_blocks_equals_one_block(spark, built):
     assert one == many
 
 
-def test_threshold_pairs_are_complete(spark, built):
-    x, source, package = built
-    items = so.clustered_items(source, package.assignment())
-    got = {(r["page_a"], r["page_b"]) for r in knn.within_threshold_pairs(items, package.centroids, 0.05).collect()}
-    xd = x.astype(np.float64)
-    d = 1.0 - xd @ xd.T
-    want = {(i + 100, j + 100) for i in range(len(x)) for j in range(i + 1, len(x)) if d[i, j] <= 0.05}
-    assert got == want
+def _near(x, threshold):
+    d = 1.0 - x.astype(np.float64) @ x.astype(np.float64).T
+    return sorted((i + 100, j + 100) for i in range(len(x)) for j in range(i + 1, len(x)) if d[i, j] <= threshold)
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.05, 0.3, 1.0])
+def test_threshold_pairs_equal_brute_force(spark, built, threshold):
+    x, source, _ = built
+    items = source.select("page_id", F.col("embedding").alias("vec"))
+    # Rounding decides whether equal vectors are at distance 0 or just above, so the border gets some room.
+    got = sorted((r["page_a"], r["page_b"]) for r in near_pairs.within_threshold(items, threshold + 1e-6).collect())
+    assert got == _near(x, threshold + 1e-6)
     assert (110, 111) in got and (120, 121) in got
 
 
+def test_threshold_pairs_with_split_cells_and_without_vectors(spark, built, monkeypatch):
+    x, source, _ = built
+    items = source.select("page_id", F.col("embedding").alias("vec"))
+    monkeypatch.setattr(near_pairs, "HOME_BLOCK", 20)
+    monkeypatch.setattr(near_pairs, "VISITOR_BLOCK", 15)
+    got = sorted((r["page_a"], r["page_b"]) for r in near_pairs.within_threshold(items, 0.05).collect())
+    assert got == _near(x, 0.05)
+    assert near_pairs.within_threshold(items.where("page_id < 0"), 0.05).collect() == []
+    assert near_pairs.within_threshold(items.where("page_id = 100"), 0.05).collect() == []
+
+
+def test_few_pairs_are_scored_in_full():
+    rng = np.random.default_rng(3)
+    # Made-up vectors around 400 centres, three close ones at each.
+    x = np.repeat(rng.normal(size=(400, 48)), 3, axis=0) + 0.02 * rng.normal(size=(1200, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres, axes = near_pairs.centres_and_axes(x, 60)
+    home, visited = near_pairs.visited_cells(x, centres, 0.02)
+    met = (visited * np.bincount(home, minlength=len(centres))).sum()
+    scored = sum(len(v) for v, _ in near_pairs.close_pairs(x, x, axes, 0.02))
+    assert met < 0.3 * len(x) ** 2
+    assert scored < 0.01 * len(x) ** 2
+
+
 def test_index_layout_invariants(spark, built):
     x, source, package = built
     offsets = package.offsets

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import arrays
-from ..operators import ivf, kmeans, knn, lvq
+from ..operators import ivf, kmeans, lvq
 from ..operators import manifests as mf
 from ..session import quiet_writes
 from ..sources import files, sinks
@@ -107,11 +107,8 @@ class IndexPackage:
         codes = arrays.binary_to_codes([bytes(r["codes"]) for r in rows], self.dimension)
         self.centroids = lvq.decode(self.mu, lo, step, codes)
         self._stored = (lo, step, np.asarray([r["norm"] for r in rows]), codes)
-        # Leaf sizes and member-angle bounds, recorded at build time.
+        # Leaf sizes, recorded at build time.
         self.leaf_rows = {int(r["cid"]): int(r["rows"]) for r in rows if r["rows"]}
-        self.leaf_radii = {
-            int(r["cid"]): (float(r["min_cos"]), bool(r["has_zero"]), int(r["rows"])) for r in rows if r["rows"]
-        }
 
     def layout(self) -> ivf.Layout:
         """The trained clusters, to place further vectors as this index would."""
@@ -260,24 +257,16 @@ def write_package(
     spark.createDataFrame(
         root_rows, "cid_bucket int, first_cid int, last_cid int, leaves int, rows long, centroid array<float>"
     ).coalesce(1).write.option("compression", "zstd").parquet(f"{path}/roots")
-    # Per leaf: its size and the widest member angle from its decoded centroid,
-    # kept with the centroids so exact searches can prune without a pass over
-    # the source.
-    members = source.select("page_id", F.col("embedding").alias("vec")).join(
-        spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings").select("page_id", "cid"), "page_id"
-    )
-    radii = knn.cluster_radii(members, layout.decoded)
+    # Leaf sizes are kept with the centroids, so that searches can split large leaves without counting them.
+    counted = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings").groupBy("cid").count().collect()
+    leaf_rows = {r["cid"]: r["count"] for r in counted}
     cent_rows = [
         (c, int(layout.bucket_of(np.asarray([c]))[0]), float(layout.centroid_lo[c]), float(layout.centroid_step[c]),
-         float(layout.centroid_norm[c]), bytes(layout.centroid_codes[c].tobytes()),
-         int(radii.get(c, (1.0, False, 0))[2]), float(radii.get(c, (1.0, False, 0))[0]),
-         bool(radii.get(c, (1.0, False, 0))[1]))
+         float(layout.centroid_norm[c]), bytes(layout.centroid_codes[c].tobytes()), leaf_rows.get(c, 0))
         for c in range(layout.nlist)
     ]
     spark.createDataFrame(
-        cent_rows,
-        "cid int, cid_bucket int, lo double, step double, norm double, codes binary, "
-        "rows long, min_cos double, has_zero boolean",
+        cent_rows, "cid int, cid_bucket int, lo double, step double, norm double, codes binary, rows long"
     ).coalesce(1).write.option("compression", "zstd").parquet(f"{path}/centroids")
 
     objects = {r["path"]: (int(r["size"]), r["sha256"]) for r in sinks.describe_objects(spark, path).collect()}

@@ -27,7 +27,7 @@ from ..sources.tables import read_table, table_path
 from . import package as pkg
 
 # To be changed with any change of what derived tables hold, so that older ones are not reused.
-DERIVED_VERSION = "2"
+DERIVED_VERSION = "3"
 
 # Leaf clusters unless a build names its own number; full-size builds should (4,096 for 100,000 vectors).
 DEFAULT_NLIST = 16
