@@ -12,6 +12,7 @@ from vecsift.operators import search as so
 from vecsift.plans import package as pkg
 from vecsift.plans import search as jobs
 from vecsift.plans.workspace import Workspace
+from vecsift.sources import sinks
 
 
 def _made_up_vectors(n=300, d=12, seed=7):
@@ -296,3 +297,23 @@ def test_index_does_not_depend_on_partitioning(spark, tmp_path):
     assert built[0][0] == built[1][0]
     assert built[0][1] == built[1][1]
     assert np.allclose(built[0][2], built[1][2], atol=1e-12)
+
+
+def test_documents_are_read_near_the_wanted_keys_only(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    docs = spark.range(2000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 1500).alias("page_id"), F.col("id").cast("string").alias("title"),
+        F.lit("text").alias("text"), F.lit("url").alias("url"),
+    )
+    sinks.write_documents(docs, path)
+    stored = spark.read.parquet(path)
+    wanted = spark.createDataFrame([(3,), (4,), (1990,), (None,)], "doc_id long")
+    near = stored.where(so.key_ranges(wanted, "doc_id"))
+    assert sorted(r["doc_id"] for r in near.collect()) == [3, 4, 1990]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(doc_id," in plan
+    assert stored.where(so.key_ranges(wanted.where("doc_id < 0"), "doc_id")).count() == 0
+    # Page 7 has two documents, page 1999 none; a repeated hit keeps its row.
+    hits = spark.createDataFrame([(1, 7), (2, 7), (3, 1999), (4, 1400)], "request_id long, page_id long")
+    got = {r["request_id"]: (r["doc_id"], r["title"]) for r in so.attach_documents(hits, stored).collect()}
+    assert got == {1: (7, "7"), 2: (7, "7"), 3: (None, None), 4: (1400, "1400")}

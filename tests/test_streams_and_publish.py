@@ -177,7 +177,8 @@ def test_object_listing_matches_the_bytes(spark, tmp_path):
     folder = tmp_path / "objects"
     (folder / "nested" / "deeper").mkdir(parents=True)
     # Made-up file contents, including an empty file and one larger than a read chunk.
-    contents = {"a.txt": b"alpha", "nested/empty": b"", "nested/deeper/big.bin": bytes(range(256)) * 40000}
+    contents = {"a.txt": b"alpha", "nested/empty": b"", "nested/deeper/big.bin": bytes(range(256)) * 40000,
+                "_marker": b"done", "with space%20.txt": b"odd name"}
     for rel, data in contents.items():
         (folder / rel).write_bytes(data)
     got = {r["path"]: (r["size"], r["sha256"]) for r in describe_objects(spark, str(folder)).collect()}

@@ -94,12 +94,13 @@ class Workspace:
         return final
 
     def numbered_documents(self) -> DataFrame:
-        """Every qualifying dump row as a document, numbered 0.. in dump order."""
+        """Every qualifying dump row as a document, numbered 0.. in dump order and stored for lookups by number."""
 
-        def build() -> DataFrame:
-            return corpus.to_documents(corpus.assign_dense_ids(materialize(corpus.qualifying_rows(self.table("articles")))))
+        def write(path: str) -> None:
+            rows = materialize(corpus.qualifying_rows(self.table("articles")))
+            sinks.write_documents(materialize(corpus.to_documents(corpus.assign_dense_ids(rows))), path)
 
-        return self.derived("numbered-documents", build)
+        return self.spark.read.parquet(self.published("numbered-documents", write))
 
     # --- vectors ---------------------------------------------------------
 

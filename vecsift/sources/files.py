@@ -108,6 +108,23 @@ def list_files(spark: SparkSession, root: str, pattern_name: str | None = None)
     return sorted(out)
 
 
+def sizes(spark: SparkSession, root: str) -> dict[str, int]:
+    """Full path and size in bytes of every regular file below ``root``."""
+    fs, _ = _fs(spark, root)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {p: int(fs.getFileStatus(jpath(p)).getLen()) for p in list_files(spark, root)}
+
+
+def sha256(spark: SparkSession, path: str) -> str:
+    """Hex SHA-256 of one file, streamed."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+    finally:
+        stream.close()
+
+
 def totals(spark: SparkSession, root: str) -> tuple[int, int]:
     """Number and total size in bytes of all regular files below ``root``."""
     fs, jroot = _fs(spark, root)

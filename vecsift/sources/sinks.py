@@ -24,7 +24,7 @@ DOCUMENT_ZSTD_LEVEL = 6
 # Vectors and postings: zstd level, and rows per written file.
 VECTOR_ZSTD_LEVEL = 3
 ROWS_PER_DOCUMENT_FILE = 1_000_000
-ROWS_PER_POSTING_FILE = 1_000_000
+ROWS_PER_POSTING_FILE = 250_000
 
 BUCKET_DIGITS = 6
 
@@ -100,38 +100,22 @@ def write_postings(df: DataFrame, path: str, total_rows: int, mode: str = "error
 def describe_objects(spark: SparkSession, folder: str) -> DataFrame:
     """``path, size, sha256`` of every regular file below ``folder``, at any depth.
 
-    The file list is metadata, bounded by the file count; the executors
-    stream each file in 8 MiB chunks through SHA-256, so memory does not grow
-    with file size.
+    The file list is metadata, bounded by the file count.  Files are read by Spark's own reader,
+    so any path that Spark can open will do; each is held in memory whole, and none may exceed 2 GB.
     """
     root = files.qualified(spark, folder).rstrip("/") + "/"
-    paths = files.list_files(spark, folder)
-    schema = "path string, size bigint, sha256 string"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    listing = spark.createDataFrame([(p,) for p in paths], "full string")
-
-    def digest(frames):
-        import hashlib
-
-        import pyarrow.fs as pafs
-
-        for frame in frames:
-            out = []
-            for full in frame["full"]:
-                fs, inner = pafs.FileSystem.from_uri(full)
-                sha, size = hashlib.sha256(), 0
-                with fs.open_input_stream(inner) as handle:
-                    while True:
-                        chunk = handle.read(8 << 20)
-                        if not chunk:
-                            break
-                        sha.update(chunk)
-                        size += len(chunk)
-                out.append((full[len(root):], size, sha.hexdigest()))
-            yield pd.DataFrame(out, columns=["path", "size", "sha256"])
-
-    return listing.repartition(max(1, len(paths))).mapInPandas(digest, schema)
+    found = files.sizes(spark, folder)
+    # Spark's readers pass over empty files and names that begin so: markers and side files, which are small.
+    hidden = {p for p, size in found.items() if not size or any(part[0] in "._" for part in p[len(root):].split("/"))}
+    listing = spark.createDataFrame(
+        [(p, p[len(root):], size, files.sha256(spark, p) if p in hidden else None) for p, size in found.items()],
+        "full string, path string, size bigint, known string",
+    )
+    if len(hidden) == len(found):
+        return listing.select("path", "size", F.col("known").alias("sha256"))
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    hashed = contents.select(F.col("path").alias("full"), F.sha2("content", 256).alias("sha256"))
+    return listing.join(hashed, "full", "left").select("path", "size", F.coalesce("known", "sha256").alias("sha256"))
 
 
 def row_group_stats(spark: SparkSession, folder: str, key: str) -> DataFrame:
