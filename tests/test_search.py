@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecsift.operators import ivf, knn, lvq, near_pairs
+from vecsift.operators import ivf, kmeans, knn, lvq, near_pairs
 from vecsift.operators import search as so
 from vecsift.plans import package as pkg
 from vecsift.plans import search as jobs
@@ -317,3 +317,15 @@ def test_documents_are_read_near_the_wanted_keys_only(spark, tmp_path):
     hits = spark.createDataFrame([(1, 7), (2, 7), (3, 1999), (4, 1400)], "request_id long, page_id long")
     got = {r["request_id"]: (r["doc_id"], r["title"]) for r in so.attach_documents(hits, stored).collect()}
     assert got == {1: (7, "7"), 2: (7, "7"), 3: (None, None), 4: (1400, "1400")}
+
+
+def test_grouped_training_equals_training_each_group_alone(spark):
+    x = _made_up_vectors(240)
+    table = _table(spark, x).withColumn("root", (F.col("page_id") % 3).cast("int"))
+    quotas = {0: 4, 1: 1, 2: 7}
+    centres, owners = kmeans.train(table, quotas, group="root", rounds=5)
+    assert owners.tolist() == [0] * 4 + [1] + [2] * 7
+    for root, count in quotas.items():
+        alone, _ = kmeans.train(table.where(F.col("root") == root), count, rounds=5)
+        assert np.allclose(centres[owners == root], alone)
+        assert np.allclose(np.linalg.norm(alone, axis=1), 1.0)

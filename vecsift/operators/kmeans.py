@@ -45,10 +45,14 @@ def _seed_rows(df: DataFrame, key: str, column: str, quotas: dict[int, int], gro
         rows = hashed.orderBy("_h", key).limit(top).select(F.lit(0).alias("_g"), column, "_h").collect()
     else:
         w = Window.partitionBy(group).orderBy("_h", key)
+        # One row per group.  The common limit lets Spark cut each group before it is shuffled.
+        own = df.sparkSession.createDataFrame(list(quotas.items()), "_g long, _quota long")
         rows = (
             hashed.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= F.lit(top))
-            .select(F.col(group).alias("_g"), column, "_h", "_rn")
+            .join(F.broadcast(own), F.col(group) == F.col("_g"))
+            .where(F.col("_rn") <= F.col("_quota"))
+            .select("_g", column, "_h")
             .collect()
         )
     seeds: dict[int, list] = {}
@@ -63,13 +67,17 @@ def assign_to_centres(x: np.ndarray, centres: np.ndarray, centre_groups: np.ndar
                       row_groups: np.ndarray | None = None) -> np.ndarray:
     """Index of the highest-cosine centre per row, ties to the lowest index.
 
-    With groups, a row only considers the centres of its own group.
+    With groups, a row is only scored against the centres of its own group; it gets
+    index 0 if its group has none.
     """
-    norms = np.maximum(np.linalg.norm(centres, axis=1), 1e-12)
-    scores = (x @ centres.T) / norms[None, :]
     if centre_groups is not None:
-        scores = np.where(row_groups[:, None] == centre_groups[None, :], scores, -np.inf)
-    return arrays.first_argmax(scores)
+        nearest = np.zeros(len(x), np.int64)
+        for group in np.intersect1d(row_groups, centre_groups):
+            rows, own = np.flatnonzero(row_groups == group), np.flatnonzero(centre_groups == group)
+            nearest[rows] = own[assign_to_centres(x[rows], centres[own])]
+        return nearest
+    norms = np.maximum(np.linalg.norm(centres, axis=1), 1e-12)
+    return arrays.first_argmax((x @ centres.T) / norms[None, :])
 
 
 def train(
