@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_folder, materialize
+from ..session import checkpoint_root, materialize
 from ..sources import files
 from ..sources.tables import read_table
 from .columns import BROADCAST_ROWS, bind, whole_text
@@ -64,6 +64,7 @@ RULE_VERSION = 3
 SALTS = 32
 
 SPANS = "array<struct<start:int,rule:int,end:int>>"
+LEDGER = f"blob string, rule_version int, spans {SPANS}"
 
 
 def _matches(text: Column, number: int, rule: Rule) -> Column:
@@ -110,7 +111,7 @@ def read_findings(spark: SparkSession, ledger: str) -> DataFrame:
 
     Two scans at the same time may both record a blob; their findings are equal.
     """
-    return spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION).dropDuplicates(["blob"]).select("blob", "spans")
+    return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == RULE_VERSION).dropDuplicates(["blob"]).select("blob", "spans")
 
 
 def scan_secrets(docs: DataFrame, ledger: str, text: str = "text", into: str = "secret_spans") -> DataFrame:
@@ -162,13 +163,16 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
-    """Secrets in every document in ``documents``; ``ledger`` is a new one unless given.
+    """Secrets in every document in ``documents``.
+
+    Without a ``ledger`` the one of the shared work folder is used, so contents that an earlier
+    run scanned there are not scanned again.
 
     The first three rules are the base; ``base_sha256`` covers their spans, ``spans``
     those of all rules.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scanned = scan_secrets(docs.select("doc_id", "text"), ledger or fresh_folder(spark, "secret-ledger")).select("doc_id", "secret_spans")
+    scanned = scan_secrets(docs.select("doc_id", "text"), ledger or f"{checkpoint_root(spark)}/secret-ledger").select("doc_id", "secret_spans")
     spans = F.col("secret_spans")
 
     def count(number: int) -> Column:
