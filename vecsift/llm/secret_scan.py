@@ -99,9 +99,10 @@ def find_spans(text: Column) -> Column:
 def scan_blobs(docs: DataFrame, ledger: str, text: str = "text") -> None:
     """Scan the contents of ``docs`` that ``ledger`` lacks under this rule version, and record them."""
     blobs = docs.select(F.sha2(whole_text(F.col(text)), 256).alias("blob"), whole_text(F.col(text)).alias("content"))
-    if files.exists(docs.sparkSession, ledger):
-        blobs = blobs.join(read_findings(docs.sparkSession, ledger).select("blob"), "blob", "left_anti")
+    # Copies are dropped first, in each task and then in all, so that they never meet in the join.
     unseen = blobs.groupBy("blob").agg(F.first("content").alias("content"))
+    if files.exists(docs.sparkSession, ledger):
+        unseen = unseen.join(read_findings(docs.sparkSession, ledger).select("blob"), "blob", "left_anti")
     found = unseen.select("blob", F.lit(RULE_VERSION).alias("rule_version"), find_spans(F.col("content")).alias("spans"))
     found.write.mode("append").parquet(ledger)
 
