@@ -4,10 +4,11 @@ of the decoded vectors, pair search is complete, and the plans prune storage."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vecsift.operators import ivf, kmeans, knn, lvq, near_pairs
+from vecsift.operators import blocks, ivf, kmeans, knn, lvq, near_pairs
 from vecsift.operators import search as so
 from vecsift.plans import package as pkg
 from vecsift.plans import search as jobs
@@ -121,6 +122,26 @@ def test_exact_search_over_many_blocks_equals_one_block(spark, built):
     assert one == many
 
 
+def test_vectors_are_shuffled_once_however_many_blocks_they_meet(spark, built, monkeypatch):
+    """Each table is packed into blocks that hold every row once, and each query keeps k hits, not k per block."""
+    _, source, package = built
+    packed, met = [], []
+    pack, meet = blocks.packed, blocks.meet
+    monkeypatch.setattr(blocks, "packed", lambda rows, size: packed.append(pack(rows, size)) or packed[-1])
+    monkeypatch.setattr(blocks, "meet", lambda *args: met.append(meet(*args)) or met[-1])
+    monkeypatch.setattr(blocks, "TASKS_PER_CORE", 0.01)
+    monkeypatch.setattr(knn, "QUERY_BLOCK", 50)
+    monkeypatch.setattr(knn, "ITEM_BLOCK", 30)
+    queries = source.select(
+        F.col("page_id").alias("qid"), F.col("embedding").alias("qvec"), F.lit(7).alias("k"), F.lit(package.nlist).alias("nprobe")
+    )
+    so.exact_search(queries, source)
+    so.ivf_search(package, queries)
+    assert [sum(len(blocks.unpack(pa.scalar(bytes(r["block"])))) for r in p.collect()) for p in packed] == [source.count()] * 4
+    assert all(p.count() > 3 for p in packed)
+    assert [hits.count() for hits in met[:2]] == [7 * source.count()] * 2
+
+
 def _near(x, threshold):
     d = 1.0 - x.astype(np.float64) @ x.astype(np.float64).T
     return sorted((i + 100, j + 100) for i in range(len(x)) for j in range(i + 1, len(x)) if d[i, j] <= threshold)
