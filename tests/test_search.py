@@ -132,12 +132,15 @@ def test_vectors_are_shuffled_once_however_many_blocks_they_meet(spark, built, m
     monkeypatch.setattr(blocks, "TASKS_PER_CORE", 0.01)
     monkeypatch.setattr(knn, "QUERY_BLOCK", 50)
     monkeypatch.setattr(knn, "ITEM_BLOCK", 30)
+    monkeypatch.setattr(near_pairs, "HOME_BLOCK", 40)
+    monkeypatch.setattr(near_pairs, "VISITOR_BLOCK", 40)
     queries = source.select(
         F.col("page_id").alias("qid"), F.col("embedding").alias("qvec"), F.lit(7).alias("k"), F.lit(package.nlist).alias("nprobe")
     )
     so.exact_search(queries, source)
     so.ivf_search(package, queries)
-    assert [sum(len(blocks.unpack(pa.scalar(bytes(r["block"])))) for r in p.collect()) for p in packed] == [source.count()] * 4
+    near_pairs.within_threshold(source.select("page_id", F.col("embedding").alias("vec")), 0.05)
+    assert [sum(len(blocks.unpack(pa.scalar(bytes(r["block"])))) for r in p.collect()) for p in packed] == [source.count()] * 6
     assert all(p.count() > 3 for p in packed)
     assert [hits.count() for hits in met[:2]] == [7 * source.count()] * 2
 

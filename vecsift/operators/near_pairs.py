@@ -5,6 +5,9 @@ apart can only have different homes if both lie near the plane between the two c
 so each vector also visits the cells whose plane is within its reach.  Of two cells, only the
 higher one's vectors visit the lower one, so every pair meets once.
 
+Vectors are stored in blocks, cell by cell, and every two blocks meet (see ``operators.blocks``), so
+visits copy no vectors; in a block, a visitor is compared with the cells that it visits only.
+
 In a cell, vectors are first compared by their coordinates on a few principal axes.  Distances
 never grow by such a projection, so pairs that are too far apart there are done with; only the rest
 is scored in full.  Centres and axes come from a sample; they decide how much work is
@@ -13,25 +16,27 @@ left out, never which pairs are found.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import arrays
-from ..session import materialize
+from . import blocks
 
 # Vectors sampled for centres and axes.
 SAMPLE = 4096
 
-# Vectors per cell on average.  Smaller cells would be visited more often, and each visit copies a vector.
+# Vectors per cell on average.
 CELL_ROWS = 4096
 LEAST_CELLS, MOST_CELLS = 8, 4096
 
 AXES = 16
 
-# Upper bounds on the vectors at home in one task's cell part, and on its visitors.
+# Vectors to a block of residents, and to a block of visitors, which a task holds.
 HOME_BLOCK = 8192
 VISITOR_BLOCK = 8192
 
@@ -81,6 +86,39 @@ def close_pairs(visitors: np.ndarray, residents: np.ndarray, axes: np.ndarray, t
             yield v[first : first + SCORED] + start, r[first : first + SCORED]
 
 
+class Visitors:
+    """A block of vectors (``page_id, vec, home``) that visits the cells of others."""
+
+    def __init__(self, visitors: pa.Table, centres: np.ndarray, axes: np.ndarray, threshold: float):
+        self.ids, self.home = visitors["page_id"].to_numpy(), visitors["home"].to_numpy()
+        self.vectors = arrays.list_to_matrix(visitors["vec"])
+        self.visited = np.vstack([
+            visited_cells(self.vectors[start : start + COMPARED], centres, threshold)[1] for start in range(0, len(self.ids), COMPARED)
+        ])
+        self.axes, self.threshold = axes, threshold
+
+    def meet(self, residents: pa.Table) -> Iterator[pa.RecordBatch]:
+        """``page_a, page_b, distance`` of the near pairs with a block of residents."""
+        ids, home, vectors = residents["page_id"].to_numpy(), residents["home"].to_numpy(), arrays.list_to_matrix(residents["vec"])
+        for cell in np.unique(home):
+            visiting, at_home = np.flatnonzero(self.visited[:, cell]), np.flatnonzero(home == cell)
+            for v, r in close_pairs(self.vectors[visiting], vectors[at_home], self.axes, self.threshold):
+                v, r = visiting[v], at_home[r]
+                # Two residents of one cell meet twice.
+                once = (self.home[v] != cell) | (self.ids[v] < ids[r])
+                v, r = v[once], r[once]
+                distance = 1.0 - np.einsum("ij,ij->i", self.vectors[v], vectors[r])
+                near = distance <= self.threshold
+                x, y = self.ids[v[near]], ids[r[near]]
+                if len(x):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(distance[near])], ["page_a", "page_b", "distance"]
+                    )
+
+    def results(self) -> Iterator[pa.RecordBatch]:
+        return iter(())
+
+
 def within_threshold(items: DataFrame, threshold: float) -> DataFrame:
     """``page_a, page_b, distance`` of every two items with ``1 - a.b <= threshold``, each pair once.
 
@@ -98,53 +136,15 @@ def within_threshold(items: DataFrame, threshold: float) -> DataFrame:
 
     def place(batches):
         for batch in arrays.sub_batches(batches):
-            if not batch.num_rows:
-                continue
-            home, visited = visited_cells(arrays.list_to_matrix(batch.column("vec")), centres, threshold)
-            offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)
-            cells = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.nonzero(visited)[1].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("vec"), pa.array(home.astype(np.int32)), cells],
-                names=["page_id", "vec", "home", "visits"],
-            )
-
-    placed = materialize(
-        items.select("page_id", "vec").mapInArrow(place, "page_id long, vec array<float>, home int, visits array<int>")
-    )
-    # One row per cell, so at most MOST_CELLS rows are broadcast.
-    residents = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / HOME_BLOCK).cast("int").alias("home_parts"))
-    visitors = placed.select(F.explode("visits").alias("cell")).groupBy("cell").agg(
-        F.ceil(F.count(F.lit(1)) / VISITOR_BLOCK).cast("int").alias("visitor_parts")
-    )
-    parts = F.broadcast(materialize(residents.join(visitors, "cell")))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one part of its own side, once for every part of the other side."""
-        return (
-            rows.join(parts, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("page_id"), F.col(f"{own}s")).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            # Columns of their own: both sides come from one table.
-            .select(*[F.col(c).alias(c) for c in ("cell", "home_part", "visitor_part", "page_id", "vec", "home")])
-        )
-
-    def compare(residents: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        pairs = [pd.DataFrame({"page_a": np.zeros(0, np.int64), "page_b": np.zeros(0, np.int64), "distance": np.zeros(0)})]
-        if len(residents) and len(visitors):
-            a, b = arrays.series_to_matrix(visitors["vec"]), arrays.series_to_matrix(residents["vec"])
-            a_ids, b_ids = visitors["page_id"].to_numpy(), residents["page_id"].to_numpy()
-            at_home = (visitors["home"] == visitors["cell"]).to_numpy()
-            for v, r in close_pairs(a, b, axes, threshold):
-                # Two residents of one cell meet twice.
-                once = ~at_home[v] | (a_ids[v] < b_ids[r])
-                v, r = v[once], r[once]
-                distance = 1.0 - np.einsum("ij,ij->i", a[v], b[r])
-                near = distance <= threshold
-                x, y = a_ids[v[near]], b_ids[r[near]]
-                pairs.append(pd.DataFrame({"page_a": np.minimum(x, y), "page_b": np.maximum(x, y), "distance": distance[near]}))
-        return pd.concat(pairs, ignore_index=True)
-
-    key = ["cell", "home_part", "visitor_part"]
-    at_home = dealt(placed.withColumn("cell", F.col("home")), "home_part", "visitor_part")
-    visiting = dealt(placed.withColumn("cell", F.explode("visits")), "visitor_part", "home_part")
-    return at_home.groupBy(*key).cogroup(visiting.groupBy(*key)).applyInPandas(compare, found)
+            if batch.num_rows:
+                home, _ = visited_cells(arrays.list_to_matrix(batch.column("vec")), centres, threshold)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("page_id"), batch.column("vec"), pa.array(home.astype(np.int32))], names=["page_id", "vec", "home"]
+                )
+
+    placed = items.select("page_id", "vec").mapInArrow(place, "page_id long, vec array<float>, home int")
+
+    def stored(size: int) -> DataFrame:
+        return blocks.packed(placed.repartitionByRange(math.ceil(total / size), "home", "page_id"), 2 * size)
+
+    return blocks.meet(stored(HOME_BLOCK), stored(VISITOR_BLOCK), lambda own: Visitors(own, centres, axes, threshold), found)
