@@ -145,6 +145,17 @@ def test_vectors_are_shuffled_once_however_many_blocks_they_meet(spark, built, m
     assert [hits.count() for hits in met[:2]] == [7 * source.count()] * 2
 
 
+def test_knn_graph_over_many_blocks_leaves_out_each_page_itself(spark, built):
+    x, source, _ = built
+    items = source.select("page_id", F.col("embedding").alias("vec"))
+    queries = source.select(F.col("page_id").alias("qid"), F.col("embedding").alias("qvec"), F.lit(4).alias("k"))
+    got = knn.exact_top_k(queries, items, exclude_self=True, block=40).collect()
+    assert len(got) == 4 * len(x) and all(r["qid"] != r["page_id"] for r in got)
+    for pid in (100, 110, 130, 399):
+        have = [r["distance"] for r in sorted(got, key=lambda r: r["rank"]) if r["qid"] == pid]
+        assert np.allclose(have, [d for _, d in _brute(x, x[pid - 100], 4, exclude=pid)], atol=1e-6)
+
+
 def _near(x, threshold):
     d = 1.0 - x.astype(np.float64) @ x.astype(np.float64).T
     return sorted((i + 100, j + 100) for i in range(len(x)) for j in range(i + 1, len(x)) if d[i, j] <= threshold)
