@@ -95,6 +95,26 @@ def test_probed_scan_is_the_join_of_probes_and_postings(spark, sf001, ws):
     assert pairs.exceptAll(joined.select("request_id", "page_id", "cid")).count() == 0
 
 
+def test_candidates_are_complete_and_stored_compactly(spark, tmp_path):
+    # Made-up ids: cluster 0 has several blocks of pages, cluster 1 of requests; 2 and 3 have one side only.
+    probes = spark.range(200).selectExpr("id * 7 AS request_id", "0 AS cid").union(
+        spark.range(9000).selectExpr("id * 3 AS request_id", "1 AS cid")
+    ).union(spark.range(5).selectExpr("id AS request_id", "2 AS cid"))
+    postings = spark.range(9000).selectExpr("id * 11 AS page_id", "0 AS cid").union(
+        spark.range(9000, 9020).selectExpr("id * 11 AS page_id", "1 AS cid")
+    ).union(spark.range(5).selectExpr("-id AS page_id", "3 AS cid"))
+    so.candidates(probes, postings).write.parquet(str(tmp_path / "pairs"))
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+
+    def summed(rows):
+        found = rows.groupBy("cid", "request_id").agg(F.count(F.lit(1)), F.count_distinct("page_id"), F.sum("page_id"))
+        return sorted(map(tuple, found.collect()))
+
+    assert summed(pairs) == summed(probes.join(postings, "cid"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet"))
+    assert stored < 0.5 * (200 * 9000 + 9000 * 20)
+
+
 def test_new_vectors_are_the_late_current_ones(spark, sf001, ws):
     import datetime as dt
 
